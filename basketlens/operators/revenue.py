@@ -23,10 +23,14 @@ def _order_kpis(delivered: DataFrame, *keys) -> DataFrame:
         aov().alias("aov"))
 
 
+def daily_kpi_rows(orders: DataFrame) -> DataFrame:
+    """daily_kpis without the final sort, for writing or further aggregation."""
+    return _order_kpis(delivered_orders(orders), "order_date")
+
+
 def daily_kpis(orders: DataFrame) -> DataFrame:
     """Delivered orders, distinct buyers, revenue and AOV per order day, by day."""
-    return (_order_kpis(delivered_orders(orders), "order_date")
-            .orderBy(F.asc_nulls_last("order_date")))
+    return daily_kpi_rows(orders).orderBy(F.asc_nulls_last("order_date"))
 
 
 DAILY_KPIS_SQL = """
