@@ -64,3 +64,15 @@ def clamp(x: str | Column, low, high) -> Column:
     c = _col(x)
     lo, hi = F.lit(low), F.lit(high)
     return F.when(c < lo, lo).when(c > hi, hi).otherwise(c)
+
+# Traffic channels a session or customer may carry; other spellings are cleaned
+# to these by trimming and lower-casing, and anything else is 'other'.
+CHANNELS = ("organic", "paid_search", "paid_social", "referral", "email")
+
+
+def canonical_channel(channel: str | Column, channels: Sequence[str] = CHANNELS) -> Column:
+    """Trimmed, lower-cased channel when it is a known channel; 'unknown' for NULL, else 'other'."""
+    cleaned = F.lower(F.trim(_col(channel)))
+    return (F.when(_col(channel).isNull(), F.lit("unknown"))
+            .when(cleaned.isin(*channels), cleaned)
+            .otherwise(F.lit("other")))

@@ -412,3 +412,19 @@ def classify_orders(orders: DataFrame, sessions: DataFrame) -> DataFrame:
 def quarantine_reasons(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """(order_id, reason) for every order row; reason is NULL when the row is fit for reporting."""
     return classify_orders(orders, sessions).select("order_id", "reason")
+
+
+QUARANTINE_ORDERS_SQL = """
+WITH o AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id, customer_id, session_id, order_date, subtotal,
+                                            discount, shipping_fee, total_amount, status, delivered_date)
+              AS copy
+  FROM shop_orders)
+SELECT order_id,
+       CASE WHEN order_date IS NULL THEN 'null_order_date'
+            WHEN total_amount IS NULL THEN 'null_total'
+            WHEN status IS NULL OR status NOT IN ('delivered', 'refunded', 'canceled') THEN 'unknown_status'
+            WHEN session_id IS NULL OR session_id NOT IN (SELECT session_id FROM sessions) THEN 'no_session'
+            WHEN copy > 1 THEN 'repeated_row' END AS reason
+FROM o
+"""

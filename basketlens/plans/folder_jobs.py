@@ -282,3 +282,55 @@ def headline_findings(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 def executive_summary(spark: SparkSession, root: str) -> DataFrame:
     return findings.executive_summary(headline_findings(spark, root))
+
+
+# Approximate
+def approx_daily_buyers(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.operators.approximate import approx_daily_buyers as run
+    return run(_t(spark, root, "shop_orders"))
+
+
+def approx_funnel_sessions(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.operators.approximate import approx_funnel_sessions as run
+    return run(_t(spark, root, "funnel_events"))
+
+
+def approx_delivery_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.operators.approximate import approx_delivery_quantiles as run
+    return run(_t(spark, root, "shop_orders"))
+
+
+def approx_top_customers(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.operators.approximate import approx_top_customers as run
+    return run(_t(spark, root, "shop_orders"))
+
+
+# Models
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.operators.models import customer_segments as run
+    return run(customer_order_summary(spark, root))
+
+
+def purchase_propensity(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.operators.models import purchase_propensity as run
+    return run(_t(spark, root, "sessions"), _t(spark, root, "funnel_events"))
+
+
+def refund_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.operators.models import refund_risk_model as run
+    return run(_t(spark, root, "shop_orders"), _t(spark, root, "sessions"))
+
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.operators.models import churn_prediction as run
+    return run(_t(spark, root, "shop_orders"), _t(spark, root, "customers"))
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.operators.models import revenue_forecast as run
+    return run(_t(spark, root, "shop_orders"), _t(spark, root, "sessions"))
+
+
+def markov_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.operators.models import markov_channel_attribution as run
+    return run(_t(spark, root, "sessions"), _t(spark, root, "funnel_events"))

@@ -120,3 +120,8 @@ def read_upserted_orders(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored orders table of upsert_orders with its ten declared columns."""
     stored = spark.read.parquet(f"{table_root.rstrip('/')}/data")
     return stored.select(*[F.col(f.name).cast(f.dataType) for f in SHOP_ORDERS.fields])
+
+
+DEDUP_SHOP_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_in, count(DISTINCT {TABLE_KEYS[t]}) AS rows_out FROM {t}"
+    for t in ("sessions", "funnel_events", "shop_orders")) + "\n"
