@@ -12,12 +12,12 @@ from basketlens.operators.revenue import daily_kpi_rows
 from basketlens.schemas import SHOP_ORDERS, TABLE_KEYS
 from basketlens.sources.shop_tables import read_shop_table, table_path
 from basketlens.sources.storage import path_exists
+from basketlens.sources.outputs import replace_parquet
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace only the partitions present in df, leaving the others as stored."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    replace_parquet(df, path, partition_cols, only_written_partitions=True)
 
 
 def _in_out_counts(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def dedup_shop_tables(spark: SparkSession, tables: dict[str, DataFrame], target_
     out = None
     for name in names:
         df = tables[name]
-        df.dropDuplicates([TABLE_KEYS[name]]).write.mode("overwrite").parquet(table_path(target_root, name))
+        replace_parquet(df.dropDuplicates([TABLE_KEYS[name]]), table_path(target_root, name))
         part = _in_out_counts(name, df, read_shop_table(spark, target_root, name))
         out = part if out is None else out.unionByName(part)
     return out
@@ -50,8 +50,8 @@ def quarantine_orders(spark: SparkSession, orders: DataFrame, sessions: DataFram
     """Write orders fit for reporting to clean_path and the others, with the first rule
     they break, to quarantine_path. Returns (order_id, reason) read back from both."""
     classified = classify_orders(orders, sessions)
-    classified.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    classified.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    replace_parquet(classified.where(F.col("reason").isNull()).drop("reason"), clean_path)
+    replace_parquet(classified.where(F.col("reason").isNotNull()), quarantine_path)
     clean = spark.read.parquet(clean_path).select("order_id", F.lit(None).cast("string").alias("reason"))
     held = spark.read.parquet(quarantine_path).select("order_id", "reason")
     return clean.unionByName(held)
@@ -111,7 +111,7 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, bucket
         kept = (stored.join(touched, "bucket", "left_semi")
                 .join(incoming.select("order_id"), "order_id", "left_anti"))
         content = kept.select(*cols, "bucket").unionByName(incoming)
-    content.write.mode("overwrite").parquet(staging_path)
+    replace_parquet(content, staging_path)
     _dynamic_overwrite(spark.read.parquet(staging_path), data_path, "bucket")
     return read_upserted_orders(spark, table_root)
 

@@ -90,3 +90,15 @@ def test_export_and_report_row_counts(spark, odd, scratch):
     rerun = {r["output_name"]: r["rows"] for r in shop_kpi_report(spark, odd, f"{scratch}/r").collect()}
     assert len(report) == 20 and report == rerun
     assert report["latest_day_kpis"] == 1 and report["cohort_sample"] == 6
+
+
+def test_refuses_to_replace_foreign_folder(spark, odd, scratch):
+    import os
+
+    from basketlens.sources.outputs import OutputConflict
+    os.makedirs(f"{scratch}/mine")
+    open(f"{scratch}/mine/notes.txt", "w").write("kept")
+    df = daily_kpis(read_shop_table(spark, odd, "shop_orders"))
+    with pytest.raises(OutputConflict):
+        export_csv(df, f"{scratch}/mine")
+    assert open(f"{scratch}/mine/notes.txt").read() == "kept"
