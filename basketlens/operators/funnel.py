@@ -319,10 +319,13 @@ def time_to_purchase_by_channel(sessions: DataFrame, events: DataFrame) -> DataF
         (F.max("_micros") / minute).alias("max_minutes"))
     ranked = number_within_groups(paired.select("channel", "session_id", "_micros"),
                                   ["channel"], ["_micros", "session_id"], "_pos")
-    medians = (ranked.join(stats.select("channel", "sessions"),
-                           ranked["channel"].eqNullSafe(stats["channel"]))
-               .where(F.col("_pos") == F.ceil(F.col("sessions") / F.lit(2)))
-               .select(ranked["channel"].alias("_mchannel"),
+    # Join on (channel, median position): each channel matches one ranked row, so
+    # a channel holding most sessions is not a hot join key.
+    targets = stats.select(F.col("channel").alias("_tchannel"),
+                           F.ceil(F.col("sessions") / F.lit(2)).cast("bigint").alias("_tpos"))
+    medians = (ranked.join(targets, ranked["channel"].eqNullSafe(targets["_tchannel"])
+                           & (ranked["_pos"] == targets["_tpos"]))
+               .select(F.col("_tchannel").alias("_mchannel"),
                        (F.col("_micros") / minute).alias("median_minutes")))
     return (stats.join(medians, stats["channel"].eqNullSafe(medians["_mchannel"]))
             .select("channel", "sessions", "median_minutes", "mean_minutes", "max_minutes")
@@ -346,3 +349,32 @@ SELECT channel, max(n) AS sessions,
        max(us) / 60000000.0 AS max_minutes
 FROM r GROUP BY 1
 """
+
+
+def clean_channel_conversion(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """conversion_by_channel over cleaned channel names.
+
+    Stored channels carry case and spacing variants and raw tracking strings;
+    here they are trimmed and lower-cased, unknown values become 'other' and
+    NULL becomes 'unknown', so the report has one row per real channel.
+    """
+    from basketlens.functions.categories import canonical_channel
+
+    cleaned = sessions.select("session_id", canonical_channel("channel").alias("channel")).distinct()
+    flagged = with_goal_flag(cleaned, events)
+    return (_conversion(flagged, "channel", sessions_name="total_sessions")
+            .orderBy(F.desc("conversion_rate"), "channel"))
+
+
+CLEAN_CHANNEL_CONVERSION_SQL = """
+WITH p AS (SELECT DISTINCT session_id FROM funnel_events WHERE event_type = 'purchase'),
+s AS (SELECT DISTINCT session_id,
+             CASE WHEN channel IS NULL THEN 'unknown'
+                  WHEN lower(trim(channel)) IN ('organic', 'paid_search', 'paid_social', 'referral', 'email')
+                    THEN lower(trim(channel))
+                  ELSE 'other' END AS channel
+      FROM sessions)
+SELECT s.channel, count(*) AS total_sessions, count(p.session_id) AS purchasing_sessions,
+       count(p.session_id) / count(*) AS conversion_rate
+FROM s LEFT JOIN p USING (session_id) GROUP BY 1
+"""

@@ -334,3 +334,13 @@ def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
 def markov_channel_attribution(spark: SparkSession, root: str) -> DataFrame:
     from basketlens.operators.models import markov_channel_attribution as run
     return run(_t(spark, root, "sessions"), _t(spark, root, "funnel_events"))
+
+
+# Added reports
+def clean_channel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return funnel.clean_channel_conversion(_t(spark, root, "sessions"), _t(spark, root, "funnel_events"))
+
+
+def channel_transitions(spark: SparkSession, root: str) -> DataFrame:
+    from basketlens.operators.models import channel_transitions as run
+    return run(_t(spark, root, "sessions"), _t(spark, root, "funnel_events"))
