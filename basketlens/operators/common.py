@@ -47,15 +47,15 @@ def step_flags(events: DataFrame, steps: Sequence[str]) -> DataFrame:
         for s in steps])
 
 
-def match_flag(df: DataFrame, key: str, reference: DataFrame, ref_key: str | None = None,
+def match_flag(df: DataFrame, key: str, lookup: DataFrame, ref_key: str | None = None,
                flag: str = "matched") -> DataFrame:
-    """df plus a boolean column telling whether df[key] occurs in reference[ref_key].
+    """df plus a boolean column telling whether df[key] occurs in lookup[ref_key].
 
     Rows with a NULL key never match. They bypass the join, so a large share of
     NULL keys cannot pile up in the single partition that NULL hashes to.
     """
     ref_key = ref_key or key
-    keys = (reference.where(F.col(ref_key).isNotNull()).select(F.col(ref_key).alias(key))
+    keys = (lookup.where(F.col(ref_key).isNotNull()).select(F.col(ref_key).alias(key))
             .distinct().withColumn(flag, F.lit(True)))
     present = (df.where(F.col(key).isNotNull()).join(keys, key, "left")
                .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
