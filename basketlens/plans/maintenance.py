@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlens.operators.common import delivered_orders
 from basketlens.operators.quality import classify_orders
@@ -15,6 +16,11 @@ from basketlens.sources.storage import path_exists
 from basketlens.sources.outputs import replace_parquet
 
 
+def _with(schema: T.StructType, name: str, dtype: T.DataType) -> T.StructType:
+    """schema plus one more nullable column (a copy; the original is unchanged)."""
+    return T.StructType([*schema.fields, T.StructField(name, dtype)])
+
+
 def _dynamic_overwrite(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace only the partitions present in df, leaving the others as stored."""
     replace_parquet(df, path, partition_cols, only_written_partitions=True)
@@ -74,7 +80,9 @@ def merge_daily_kpis(spark: SparkSession, batch: DataFrame, batch_id: str, store
     delivered = delivered_orders(batch).select(*[f.name for f in SHOP_ORDERS.fields])
     _dynamic_overwrite(delivered.withColumn("batch_id", F.lit(str(batch_id))), rows_path, "batch_id")
     touched = delivered.select(F.col("order_date").alias("_day")).distinct()
-    stored_rows = spark.read.parquet(rows_path)
+    if not path_exists(spark, rows_path):
+        return read_daily_kpis(spark, kpi_path)
+    stored_rows = spark.read.schema(_with(SHOP_ORDERS, "batch_id", T.StringType())).parquet(rows_path)
     affected = stored_rows.join(touched, stored_rows["order_date"].eqNullSafe(touched["_day"]),
                                 "left_semi")
     recomputed = daily_kpi_rows(affected.drop("batch_id"))
@@ -82,9 +90,14 @@ def merge_daily_kpis(spark: SparkSession, batch: DataFrame, batch_id: str, store
     return read_daily_kpis(spark, kpi_path)
 
 
+KPI_SCHEMA = "order_date date, orders bigint, customers bigint, revenue double, aov double"
+
+
 def read_daily_kpis(spark: SparkSession, kpi_path: str) -> DataFrame:
-    """The stored daily KPI table in its column order, sorted by day."""
-    stored = spark.read.parquet(kpi_path)
+    """The stored daily KPI table in its column order, sorted by day (empty before any day)."""
+    if not path_exists(spark, kpi_path):
+        return spark.createDataFrame([], KPI_SCHEMA)
+    stored = spark.read.schema(KPI_SCHEMA).parquet(kpi_path)
     return (stored.select(F.col("order_date").cast("date").alias("order_date"),
                           *[F.col(c) for c in KPI_COLUMNS[1:]])
             .orderBy(F.asc_nulls_last("order_date")))
@@ -104,22 +117,26 @@ def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, bucket
     cols = [f.name for f in SHOP_ORDERS.fields]
     bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
     incoming = batch.select(*cols).dropDuplicates(["order_id"]).withColumn("bucket", bucket)
+    bucketed = _with(SHOP_ORDERS, "bucket", T.IntegerType())
     content = incoming
     if path_exists(spark, data_path):
-        stored = spark.read.parquet(data_path).select(*cols, F.col("bucket").cast("int"))
+        stored = spark.read.schema(bucketed).parquet(data_path)
         touched = incoming.select("bucket").distinct()
         kept = (stored.join(touched, "bucket", "left_semi")
                 .join(incoming.select("order_id"), "order_id", "left_anti"))
         content = kept.select(*cols, "bucket").unionByName(incoming)
     replace_parquet(content, staging_path)
-    _dynamic_overwrite(spark.read.parquet(staging_path), data_path, "bucket")
+    _dynamic_overwrite(spark.read.schema(bucketed).parquet(staging_path), data_path, "bucket")
     return read_upserted_orders(spark, table_root)
 
 
 def read_upserted_orders(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored orders table of upsert_orders with its ten declared columns."""
-    stored = spark.read.parquet(f"{table_root.rstrip('/')}/data")
-    return stored.select(*[F.col(f.name).cast(f.dataType) for f in SHOP_ORDERS.fields])
+    path = f"{table_root.rstrip('/')}/data"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], SHOP_ORDERS)
+    stored = spark.read.schema(_with(SHOP_ORDERS, "bucket", T.IntegerType())).parquet(path)
+    return stored.select(*[f.name for f in SHOP_ORDERS.fields])
 
 
 DEDUP_SHOP_TABLES_SQL = "\nUNION ALL\n".join(
