@@ -85,8 +85,9 @@ def merge_daily_kpis(spark: SparkSession, batch: DataFrame, batch_id: str, store
     stored_rows = spark.read.schema(_with(SHOP_ORDERS, "batch_id", T.StringType())).parquet(rows_path)
     affected = stored_rows.join(touched, stored_rows["order_date"].eqNullSafe(touched["_day"]),
                                 "left_semi")
-    recomputed = daily_kpi_rows(affected.drop("batch_id"))
-    _dynamic_overwrite(recomputed.select(*KPI_COLUMNS), kpi_path, "order_date")
+    recomputed = daily_kpi_rows(affected.drop("batch_id")).select(*KPI_COLUMNS)
+    # One task per touched day writes that day's single row: one file per partition.
+    _dynamic_overwrite(recomputed.repartition("order_date"), kpi_path, "order_date")
     return read_daily_kpis(spark, kpi_path)
 
 
