@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.calendar import month_start, utc_day, utc_hour, utc_weekday, week_start
 from basketlens.functions.categories import FUNNEL_STEPS, step_rank
 from basketlens.functions.measures import ratio
-from basketlens.operators.common import (distinct_sessions, goal_session_ids, match_flag,
-                                         step_flags, with_goal_flag)
+from basketlens.operators.common import distinct_sessions, step_flags, with_goal_flag
 
 
 def funnel_counts(events: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketlens.operators.revenue import daily_kpis
 from basketlens.plans.report import RESULT_SCHEMAS, export_kpi_results, shop_kpi_report
