@@ -80,3 +80,52 @@ def number_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[s
     joined = local.join(offsets, cond)
     return joined.select(
         *df.columns, (F.col("_offset") + F.col("_seg_pos")).cast("bigint").alias(name))
+
+
+def scan_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column],
+                       counts: Sequence[str] = (), max_before: dict[str, str] | None = None,
+                       previous: dict[str, str] | None = None, partitions: int | None = None) -> DataFrame:
+    """Running values within each group, in the given order, without a per-group window.
+
+    counts:      names of columns to add holding the 1-based position in the group
+    max_before:  {new column: source column} the greatest source value of the earlier
+                 rows of the group (NULL for the first row)
+    previous:    {new column: source column} the source value of the row just before
+                 (NULL for the first row)
+
+    Like number_within_groups, rows are range-partitioned on the full sort key and
+    checkpointed; each (partition, group) segment is scanned by its own window and
+    completed with the values carried from the group's segments in earlier
+    partitions, which come from a table with one row per segment.
+    """
+    max_before = max_before or {}
+    previous = previous or {}
+    positioned = _positioned(df, [*groups, *order], partitions)
+    seg = Window.partitionBy("_pid", *groups).orderBy("_rid")
+    earlier_rows = seg.rowsBetween(Window.unboundedPreceding, -1)
+    local = positioned.withColumn("_seg_pos", F.row_number().over(seg))
+    for out, src in max_before.items():
+        local = local.withColumn(f"_mx_{out}", F.max(src).over(earlier_rows))
+    for out, src in previous.items():
+        local = local.withColumn(f"_pv_{out}", F.lag(src).over(seg))
+    summary = local.groupBy("_pid", *groups).agg(
+        F.max("_seg_pos").alias("_seg_n"),
+        *[F.max(src).alias(f"_smx_{out}") for out, src in max_before.items()],
+        *[F.max_by(src, "_rid").alias(f"_slast_{out}") for out, src in previous.items()])
+    by_pid = Window.partitionBy(*groups).orderBy("_pid")
+    before = by_pid.rowsBetween(Window.unboundedPreceding, -1)
+    renamed = {g: f"_g{i}" for i, g in enumerate(groups)}
+    carried = summary.select(
+        F.col("_pid").alias("_opid"), *[F.col(g).alias(renamed[g]) for g in groups],
+        F.coalesce(F.sum("_seg_n").over(before), F.lit(0)).alias("_offset"),
+        *[F.max(f"_smx_{out}").over(before).alias(f"_cmx_{out}") for out in max_before],
+        *[F.lag(f"_slast_{out}").over(by_pid).alias(f"_clast_{out}") for out in previous])
+    cond = F.col("_pid") == F.col("_opid")
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(renamed[g]))
+    joined = local.join(carried, cond)
+    added = [(F.col("_offset") + F.col("_seg_pos")).cast("bigint").alias(name) for name in counts]
+    added += [F.greatest(F.col(f"_mx_{out}"), F.col(f"_cmx_{out}")).alias(out) for out in max_before]
+    added += [F.when(F.col("_seg_pos") == 1, F.col(f"_clast_{out}")).otherwise(F.col(f"_pv_{out}"))
+              .alias(out) for out in previous]
+    return joined.select(*df.columns, *added)

@@ -34,3 +34,25 @@ def test_number_within_groups_matches_window(spark):
     merged = got.merge(pdf[["id", "k"]], on="id", suffixes=("", "_want"))
     assert len(merged) == len(pdf)
     assert (merged["k"] == merged["k_want"]).all()
+
+
+def test_scan_within_groups_matches_windows(spark):
+    from basketlens.operators.sequence import scan_within_groups
+
+    df = _data(spark).withColumn("flag", (F.col("v") % 17 == 0).cast("int"))
+    got = scan_within_groups(df, ["grp"], ["v", "id"], counts=["pos"],
+                             max_before={"flag_before": "flag"}, previous={"prev_v": "v"},
+                             partitions=6).toPandas()
+    pdf = df.toPandas()
+    pdf["grp"] = pdf["grp"].fillna(-1)
+    pdf = pdf.sort_values(["grp", "v", "id"])
+    g = pdf.groupby("grp")
+    pdf["pos_want"] = g.cumcount() + 1
+    pdf["flag_before_want"] = g["flag"].transform(lambda s: s.cummax().shift(1))
+    pdf["prev_v_want"] = g["v"].shift(1)
+    merged = got.merge(pdf[["id", "pos_want", "flag_before_want", "prev_v_want"]], on="id")
+    assert len(merged) == len(pdf)
+    assert (merged["pos"] == merged["pos_want"]).all()
+    assert (merged["flag_before"].fillna(-9).astype(float)
+            == merged["flag_before_want"].fillna(-9).astype(float)).all()
+    assert (merged["prev_v"].fillna(-9).astype(float) == merged["prev_v_want"].fillna(-9).astype(float)).all()
