@@ -64,5 +64,10 @@ def match_flag(df: DataFrame, key: str, lookup: DataFrame, ref_key: str | None =
 
 
 def distinct_sessions(sessions: DataFrame, *cols: str) -> DataFrame:
-    """Distinct (session_id, *cols) rows; repeated session rows collapse."""
-    return sessions.select("session_id", *cols).distinct()
+    """Distinct (session_id, *cols) rows; repeated session rows collapse.
+
+    Rows are hash-partitioned by session_id first, so the distinct and the joins
+    on session_id that follow (goal flags, step flags) reuse one partitioning
+    instead of shuffling the sessions twice.
+    """
+    return sessions.select("session_id", *cols).repartition("session_id").distinct()
