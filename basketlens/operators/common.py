@@ -63,8 +63,9 @@ def match_flag(df: DataFrame, key: str, lookup: DataFrame, ref_key: str | None =
     return present.unionByName(missing)
 
 
-def distinct_sessions(sessions: DataFrame, *cols: str) -> DataFrame:
-    """Distinct (session_id, *cols) rows; repeated session rows collapse.
+def distinct_sessions(sessions: DataFrame, *cols) -> DataFrame:
+    """Distinct (session_id, *cols) rows, cols being names or expressions; repeated
+    session rows collapse.
 
     Rows are hash-partitioned by session_id first, so the distinct and the joins
     on session_id that follow (goal flags, step flags) reuse one partitioning

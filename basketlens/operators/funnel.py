@@ -64,8 +64,7 @@ GROUP BY 1 ORDER BY conversion_rate DESC, 1 NULLS LAST
 
 def daily_conversion_by_channel(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Sessions, purchasing sessions and conversion per UTC start day and channel."""
-    base = sessions.select("session_id", "channel",
-                           utc_day("started_at").alias("session_day")).distinct()
+    base = distinct_sessions(sessions, "channel", utc_day("started_at").alias("session_day"))
     return (_conversion(with_goal_flag(base, events), "session_day", "channel")
             .orderBy("session_day", F.asc_nulls_last("channel")))
 
@@ -82,8 +81,8 @@ FROM s LEFT JOIN p USING (session_id) GROUP BY 1, 2
 
 def traffic_by_weekday_hour(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Sessions and conversion by ISO weekday and hour of the UTC session start."""
-    base = sessions.select("session_id", utc_weekday("started_at").alias("weekday"),
-                           utc_hour("started_at").alias("hour")).distinct()
+    base = distinct_sessions(sessions, utc_weekday("started_at").alias("weekday"),
+                             utc_hour("started_at").alias("hour"))
     return _conversion(with_goal_flag(base, events), "weekday", "hour").orderBy("weekday", "hour")
 
 
@@ -229,8 +228,7 @@ UNION ALL SELECT 'purchase', 4, n4, n4 / NULLIF(n1, 0) FROM n
 def abandoned_carts_by_channel(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Per week and channel: cart sessions, those without a purchase, and their share."""
     flags = step_flags(events, ("add_to_cart", "purchase")).where(F.col("add_to_cart") == 1)
-    base = sessions.select("session_id", "channel",
-                           week_start(utc_day("started_at")).alias("week_start")).distinct()
+    base = distinct_sessions(sessions, "channel", week_start(utc_day("started_at")).alias("week_start"))
     carts = base.join(flags, "session_id")
     n = F.count(F.lit(1))
     abandoned = F.count_if(F.col("purchase") == 0)
