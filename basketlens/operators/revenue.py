@@ -285,3 +285,22 @@ SELECT s.channel, count(*) AS orders,
 FROM shop_orders o JOIN sessions s ON o.session_id = s.session_id
 GROUP BY 1
 """
+
+
+def order_value_histogram(orders: DataFrame, width: int = 10) -> DataFrame:
+    """Delivered orders and revenue per total_amount band of the given width.
+
+    band_start is the lower bound (inclusive) of the band, floor(total / width) x width;
+    orders without an amount form the NULL band.
+    """
+    band = (F.floor(F.col("total_amount") / F.lit(width)) * F.lit(width)).cast("bigint")
+    return (delivered_orders(orders).groupBy(band.alias("band_start"))
+            .agg(F.count(F.lit(1)).alias("orders"), money_sum().alias("revenue"))
+            .orderBy(F.asc_nulls_last("band_start")))
+
+
+ORDER_VALUE_HISTOGRAM_SQL = """
+SELECT CAST(floor(total_amount / 10) * 10 AS BIGINT) AS band_start, count(*) AS orders,
+       CAST(sum(total_amount) AS DOUBLE) AS revenue
+FROM shop_orders WHERE status = 'delivered' GROUP BY 1 ORDER BY 1 NULLS LAST
+"""

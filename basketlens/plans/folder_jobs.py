@@ -344,3 +344,12 @@ def clean_channel_conversion(spark: SparkSession, root: str) -> DataFrame:
 def channel_transitions(spark: SparkSession, root: str) -> DataFrame:
     from basketlens.operators.models import channel_transitions as run
     return run(_t(spark, root, "sessions"), _t(spark, root, "funnel_events"))
+
+
+def repeat_rate_by_acquisition_channel(spark: SparkSession, root: str) -> DataFrame:
+    return retention.repeat_rate_by_acquisition_channel(_t(spark, root, "shop_orders"),
+                                                        _t(spark, root, "customers"))
+
+
+def order_value_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.order_value_histogram(_t(spark, root, "shop_orders"))
