@@ -11,6 +11,7 @@ from basketlens.operators.common import delivered_orders
 from basketlens.operators.quality import classify_orders
 from basketlens.operators.revenue import daily_kpi_rows
 from basketlens.schemas import SHOP_ORDERS, TABLE_KEYS
+from basketlens.session import checkpoint_root
 from basketlens.sources.shop_tables import read_shop_table, table_path
 from basketlens.sources.storage import path_exists
 from basketlens.sources.outputs import replace_parquet
@@ -86,8 +87,18 @@ def merge_daily_kpis(spark: SparkSession, batch: DataFrame, batch_id: str, store
     affected = stored_rows.join(touched, stored_rows["order_date"].eqNullSafe(touched["_day"]),
                                 "left_semi")
     recomputed = daily_kpi_rows(affected.drop("batch_id")).select(*KPI_COLUMNS)
+    # Days whose recomputed row equals the stored one are left alone, so merging the
+    # same batch again rewrites nothing. The changed rows are checkpointed first, so
+    # the write does not read the table it replaces partitions of.
+    stored = read_daily_kpis(spark, kpi_path)
+    same = F.lit(True)
+    for c in KPI_COLUMNS:
+        same = same & recomputed[c].eqNullSafe(stored[c])
+    changed = recomputed.join(stored, same, "left_anti")
+    checkpoint_root(spark)
+    changed = changed.checkpoint(eager=True)
     # One task per touched day writes that day's single row: one file per partition.
-    _dynamic_overwrite(recomputed.repartition("order_date"), kpi_path, "order_date")
+    _dynamic_overwrite(changed.repartition("order_date"), kpi_path, "order_date")
     return read_daily_kpis(spark, kpi_path)
 
 
