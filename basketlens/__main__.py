@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from basketlens.plans import folder_jobs, maintenance, report
 from basketlens.session import build_session
 from basketlens.sources import read_shop_table, read_shop_tables, saved_queries, storage
@@ -26,6 +28,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("paths", nargs="+")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
+    started_here = SparkSession.getActiveSession() is None
     spark = build_session(master=args.master)
     raw, rest = args.paths[0], args.paths[1:]
     if args.command == "report":
@@ -47,7 +50,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         out = getattr(folder_jobs, rest[0])(spark, raw)
     out.show(100, truncate=False)
-    spark.stop()
+    if started_here:
+        spark.stop()
 
 
 if __name__ == "__main__":
