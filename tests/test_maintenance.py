@@ -59,6 +59,7 @@ def test_upsert_replaces_by_key_and_is_idempotent(spark, odd, scratch):
     upsert_orders(spark, second, scratch, buckets=8)
     table = upsert_orders(spark, first, scratch, buckets=8)
     assert same(table, orders.distinct())
+    # Made-up updates: five stored orders arrive again as refunded.
     changed = first.limit(5).withColumn("status", F.lit("refunded"))
     updated = upsert_orders(spark, changed, scratch, buckets=8)
     ids = [r["order_id"] for r in changed.select("order_id").distinct().collect()]

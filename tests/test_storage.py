@@ -29,6 +29,7 @@ def test_load_shop_tables_round_trip_and_rerun(spark, odd, scratch):
 
 
 def test_schema_mismatch_is_refused(spark, scratch):
+    # A made-up customers file that lacks two declared columns.
     bad = spark.createDataFrame([(1, "x")], "customer_id long, state string")
     bad.write.parquet(f"{scratch}/customers.parquet")
     with pytest.raises(SchemaMismatch):
@@ -95,6 +96,7 @@ def test_refuses_to_replace_foreign_folder(spark, odd, scratch):
     import os
 
     from basketlens.sources.outputs import OutputConflict
+    # A made-up folder a user owns, holding a file Spark did not write.
     os.makedirs(f"{scratch}/mine")
     open(f"{scratch}/mine/notes.txt", "w").write("kept")
     df = daily_kpis(read_shop_table(spark, odd, "shop_orders"))
