@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import (fingerprint_dedup, line_cleaning, neighbour_vote, piece_encoding, shard_shuffle,
-                            source_mixing)
+from basketlens.llm import (fingerprint_dedup, lattice_dedup, line_cleaning, neighbour_vote, piece_encoding,
+                            shard_shuffle, source_mixing, template_extract, token_tables)
+from basketlens.llm.shared import stored
+from basketlens.session import work_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +56,23 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     return shard_shuffle.shard_documents(_table(spark, folder, "documents")).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def embedding_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of near-duplicates of each embedding with the same label, and their component."""
+    linked = lattice_dedup.link_embeddings(_table(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
+def token_table_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as a token table, and return where each lies in it and a checksum."""
+    path = work_folder(spark, "tokens")
+    token_tables.write_tokens(_table(spark, folder, "documents"), path)
+    rows = stored(token_tables.with_checksums(token_tables.read_tokens(spark, path)), "token-rows")
+    return token_tables.with_starts(rows).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each web page and its length."""
+    return template_extract.extract_main_text(_table(spark, folder, "pages")).withColumn(
+        "n_chars", F.length("text").cast("bigint"))

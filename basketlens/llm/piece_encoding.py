@@ -44,6 +44,7 @@ class PieceCodec:
         self.texts = ["" if self.library.is_control(i) else n.replace(MARK, " ") for i, n in enumerate(names)]
         for b, i in enumerate(self.byte_ids):
             self.texts[i] = bytes([b]).decode("utf-8", "surrogateescape")
+        self.first = self.merge(MARK + "a")
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -88,8 +89,10 @@ class PieceCodec:
         self.recent.update((c, self.older[c]) for c in known)
         new = [c for c in new if c not in self.recent]
         ids = [self.merge(c) for c in new]
-        plain = [c[1:].replace(MARK, " ") for c in new]
-        if ids != self.library.encode(plain, num_threads=1) or plain != self.library.decode(ids, num_threads=1):
+        # Behind another word, as the library has no tokens for a space alone.
+        plain = ["a" + c.replace(MARK, " ") for c in new]
+        behind = [self.first + i for i in ids]
+        if behind != self.library.encode(plain, num_threads=1) or plain != self.library.decode(behind, num_threads=1):
             raise AssertionError("the encoding differs from that of the sentencepiece library")
         self.recent.update((c, np.array(i, np.int32).tobytes()) for c, i in zip(new, ids, strict=True))
 
