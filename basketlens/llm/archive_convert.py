@@ -156,4 +156,4 @@ def write_warc(records: DataFrame, path: str, first: Column) -> None:
         line("Content-Length", F.octet_length(full)), F.lit("\r\n\r\n"))
     # The text writer stores the bytes of a string as they are, and ends each record as WARC does.
     (typed.select(F.concat(header.cast("binary"), full).cast("string").alias("value"))
-     .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .write.option("compression", "gzip").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
