@@ -27,6 +27,8 @@ MIN_COSINE = 0.93
 TABLES = 4
 PROBES = 6  # neighbouring cells; together 99 % of pairs at MIN_COSINE meet, and nearly all above 0.95
 CROWD = 2048
+#: Members of a component are compared in blocks of this size.
+BLOCK = 256
 
 _STEPS = np.array([[s if k == i else t if k == j else 0 for k in range(8)]
                    for i, j in combinations(range(8), 2) for s in (1, -1) for t in (1, -1)]
@@ -166,7 +168,7 @@ def link_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col: s
     members = stored(nodes.join(groups, "node"), "component-members")
     sizes = stored(members.groupBy("component").agg(F.count(F.lit(1)).alias("size"), F.min("least").alias("component_id")),
                    "component-sizes")
-    blocks = F.ceil(F.col("size") / CROWD)
+    blocks = F.ceil(F.col("size") / BLOCK)
     paired = (members.join(sizes, "component").withColumn("block", F.pmod(F.hash("node"), blocks))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)))
               .select("component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
