@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.calendar import month_start, utc_day, utc_hour, utc_weekday, week_start
-from basketlens.functions.categories import FUNNEL_STEPS, step_rank
+from basketlens.functions.categories import FUNNEL_STEPS, canonical_channel, step_rank
 from basketlens.functions.measures import ratio
 from basketlens.operators.common import distinct_sessions, step_flags, with_goal_flag
 
@@ -355,7 +355,6 @@ def clean_channel_conversion(sessions: DataFrame, events: DataFrame) -> DataFram
     here they are trimmed and lower-cased, unknown values become 'other' and
     NULL becomes 'unknown', so the report has one row per real channel.
     """
-    from basketlens.functions.categories import canonical_channel
 
     cleaned = sessions.select("session_id", canonical_channel("channel").alias("channel")).distinct()
     flagged = with_goal_flag(cleaned, events)
@@ -375,3 +374,26 @@ SELECT s.channel, count(*) AS total_sessions, count(p.session_id) AS purchasing_
        count(p.session_id) / count(*) AS conversion_rate
 FROM s LEFT JOIN p USING (session_id) GROUP BY 1
 """
+
+
+def funnel_drop_off_by_channel(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """Share of sessions lost between consecutive funnel steps, per week and cleaned channel.
+
+    A session is at a step if it has such an event at any time, and is lost if it has none of the
+    next step. loss_rank is 1 for the highest loss of a week; ties share a rank.
+    """
+    channel = canonical_channel(F.regexp_replace("channel", r"(?U)^\s+|\s+$", ""))
+    visits = (sessions.dropDuplicates(["session_id"])
+              .select("session_id", channel.alias("channel"), week_start(utc_day("started_at")).alias("week_start")))
+    steps = (events.where(F.col("event_type").isin(*FUNNEL_STEPS) & F.col("session_id").isNotNull())
+             .groupBy("session_id").agg(F.collect_set("event_type").alias("_steps")))  # at most four
+    moves = F.explode(F.array(*[F.struct(F.lit(a).alias("from_step"), F.lit(b).alias("to_step"))
+                                for a, b in zip(FUNNEL_STEPS, FUNNEL_STEPS[1:])]))
+    at = visits.join(steps, "session_id").withColumn("_move", moves).select("*", "_move.*").where(
+        F.array_contains("_steps", F.col("from_step")))
+    lost = (~F.array_contains("_steps", F.col("to_step"))).cast("bigint")
+    cells = at.groupBy("week_start", "channel", "from_step", "to_step").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum(lost).alias("lost_sessions"))
+    rated = cells.withColumn("loss_rate", ratio(F.col("lost_sessions"), F.col("sessions")))
+    by_loss = Window.partitionBy("week_start").orderBy(F.desc("loss_rate"))
+    return rated.withColumn("loss_rank", F.rank().over(by_loss).cast("bigint"))

@@ -353,3 +353,7 @@ def repeat_rate_by_acquisition_channel(spark: SparkSession, root: str) -> DataFr
 
 def order_value_histogram(spark: SparkSession, root: str) -> DataFrame:
     return revenue.order_value_histogram(_t(spark, root, "shop_orders"))
+
+
+def funnel_drop_off_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return funnel.funnel_drop_off_by_channel(_t(spark, root, "sessions"), _t(spark, root, "funnel_events"))

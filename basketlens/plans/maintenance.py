@@ -3,6 +3,8 @@ and keyed upserts. Each job can be rerun, also after a stop, with the same resul
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,37 +120,50 @@ def read_daily_kpis(spark: SparkSession, kpi_path: str) -> DataFrame:
 def upsert_orders(spark: SparkSession, batch: DataFrame, table_root: str, buckets: int = 64) -> DataFrame:
     """Upsert a batch into a stored orders table keyed by order_id; returns the table.
 
-    The table is partitioned into hash buckets of order_id. Only buckets the
-    batch touches are rewritten: their stored rows minus those the batch
-    replaces, plus the batch rows. The new bucket contents are first written to a
-    staging copy, so the table is never read and overwritten in one job.
-    Applying a batch twice, or again after a stop, gives the same table.
+    The table consists of hash buckets of order_id. The buckets that the batch touches are written
+    once, as new versions beside the old ones, and then a small list of the current versions is
+    written. A stop before the list is complete leaves the table as it was, so the batch can be
+    applied again. The bucket count is set by the first batch. Old versions stay in the folder.
     """
     root = table_root.rstrip("/")
-    data_path, staging_path = f"{root}/data", f"{root}/staging"
+    number, versions = _current_versions(spark, root)
+    if versions:
+        buckets = versions[0]["buckets"]
     cols = [f.name for f in SHOP_ORDERS.fields]
     bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
     incoming = batch.select(*cols).dropDuplicates(["order_id"]).withColumn("bucket", bucket)
-    bucketed = _with(SHOP_ORDERS, "bucket", T.IntegerType())
-    content = incoming
-    if path_exists(spark, data_path):
-        stored = spark.read.schema(bucketed).parquet(data_path)
-        touched = incoming.select("bucket").distinct()
-        kept = (stored.join(touched, "bucket", "left_semi")
-                .join(incoming.select("order_id"), "order_id", "left_anti"))
-        content = kept.select(*cols, "bucket").unionByName(incoming)
-    replace_parquet(content, staging_path)
-    _dynamic_overwrite(spark.read.schema(bucketed).parquet(staging_path), data_path, "bucket")
+    touched = {r[0] for r in incoming.select("bucket").distinct().collect()}  # at most the bucket count
+    old = [v for v in versions if v["bucket"] in touched]
+    kept = _read_versions(spark, root, old).join(incoming.select("order_id"), "order_id", "left_anti")
+    version = uuid.uuid4().hex
+    content = kept.select(*cols).withColumn("bucket", bucket).unionByName(incoming)
+    content.write.partitionBy("bucket").parquet(f"{root}/data/{version}")
+    rows = [(v["bucket"], v["version"], buckets) for v in versions if v["bucket"] not in touched]
+    rows += [(b, version, buckets) for b in touched]
+    (spark.createDataFrame(rows, "bucket int, version string, buckets int").coalesce(1)
+     .write.mode("overwrite").parquet(f"{root}/versions/{number + 1:09d}"))
     return read_upserted_orders(spark, table_root)
 
 
+def _current_versions(spark: SparkSession, root: str) -> tuple[int, list]:
+    """Number and rows of the last complete list of bucket versions; (0, []) before the first."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/versions/*/_SUCCESS")
+    done = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    numbers = [int(s.getPath().getParent().getName()) for s in done or []]
+    if not numbers:
+        return 0, []
+    return max(numbers), spark.read.parquet(f"{root}/versions/{max(numbers):09d}").collect()
+
+
+def _read_versions(spark: SparkSession, root: str, versions: list) -> DataFrame:
+    paths = [f"{root}/data/{v['version']}/bucket={v['bucket']}" for v in versions]
+    return spark.read.schema(SHOP_ORDERS).parquet(*paths) if paths else spark.createDataFrame([], SHOP_ORDERS)
+
+
 def read_upserted_orders(spark: SparkSession, table_root: str) -> DataFrame:
     """The stored orders table of upsert_orders with its ten declared columns."""
-    path = f"{table_root.rstrip('/')}/data"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], SHOP_ORDERS)
-    stored = spark.read.schema(_with(SHOP_ORDERS, "bucket", T.IntegerType())).parquet(path)
-    return stored.select(*[f.name for f in SHOP_ORDERS.fields])
+    root = table_root.rstrip("/")
+    return _read_versions(spark, root, _current_versions(spark, root)[1])
 
 
 DEDUP_SHOP_TABLES_SQL = "\nUNION ALL\n".join(

@@ -1,23 +1,24 @@
--- Share of each signup-month cohort with a delivered order N months after signup.
-WITH cohorts AS (
-  SELECT customer_id, trunc(signup_date, 'MM') AS cohort_month
-  FROM customers WHERE signup_date IS NOT NULL
-), sizes AS (
-  SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month
-), active AS (
-  SELECT DISTINCT customer_id, trunc(order_date, 'MM') AS activity_month
+-- Of the customers who signed up in a month, the share with a delivered order N months later.
+-- A customer is counted in its cohort once under each N it ordered in, and once under NULL.
+WITH bought AS (
+  SELECT customer_id, collect_set(12 * year(order_date) + month(order_date)) AS months
   FROM shop_orders
-  WHERE status = 'delivered' AND customer_id IS NOT NULL AND order_date IS NOT NULL
+  WHERE status = 'delivered' AND order_date IS NOT NULL
+  GROUP BY customer_id
+), counted AS (
+  SELECT trunc(signup_date, 'MM') AS cohort_month,
+         explode(array_append(transform(coalesce(months, array()),
+                                        m -> m - 12 * year(signup_date) - month(signup_date)), NULL)) AS n
+  FROM customers LEFT JOIN bought USING (customer_id)
+  WHERE signup_date IS NOT NULL
 ), cells AS (
-  SELECT c.cohort_month,
-         CAST((year(a.activity_month) - year(c.cohort_month)) * 12
-              + month(a.activity_month) - month(c.cohort_month) AS BIGINT) AS months_since,
-         count(*) AS active_customers
-  FROM cohorts c JOIN active a ON c.customer_id = a.customer_id
-  GROUP BY 1, 2
+  SELECT cohort_month, n, count(*) AS members,
+         max(if(n IS NULL, count(*), NULL)) OVER (PARTITION BY cohort_month) AS cohort_size
+  FROM counted
+  GROUP BY cohort_month, n
 )
-SELECT x.cohort_month, x.months_since, s.cohort_size, x.active_customers,
-       try_divide(CAST(x.active_customers AS DOUBLE), s.cohort_size) AS retention_rate
-FROM cells x JOIN sizes s ON x.cohort_month = s.cohort_month
-WHERE x.months_since >= 0
-ORDER BY x.cohort_month, x.months_since
+SELECT cohort_month, CAST(n AS BIGINT) AS months_since, cohort_size, members AS active_customers,
+       members / cohort_size AS retention_rate
+FROM cells
+WHERE n >= 0
+ORDER BY cohort_month, months_since

@@ -10,6 +10,7 @@ partition folders named column=value, and entries starting with "_" or "."
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,16 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
     raise OutputConflict(f"{path} exists and was not written by Spark; refusing to replace it")
 
 
+def check_not_source(df: DataFrame, path: str) -> None:
+    """Raise OutputConflict if df reads files at path: replacing it would delete them first."""
+    fs, hpath = _fs(df.sparkSession, path)
+    target = fs.makeQualified(hpath).toUri().getPath().rstrip("/")
+    for name in df.inputFiles():
+        source = unquote(urlsplit(name).path)
+        if source == target or source.startswith(target + "/"):
+            raise OutputConflict(f"{path} holds the rows to be written; choose another target")
+
+
 def replace_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                     only_written_partitions: bool = False) -> None:
     """Write df as Parquet at path, replacing an earlier Spark output there.
@@ -50,6 +61,7 @@ def replace_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     and the table's other partitions stay as stored.
     """
     check_replaceable(df.sparkSession, path)
+    check_not_source(df, path)
     writer = df.write.mode("overwrite")
     if only_written_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -61,4 +73,6 @@ def replace_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 def replace_csv(df: DataFrame, path: str) -> None:
     """Write df as CSV with a header row at path, replacing an earlier Spark output there."""
     check_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").option("header", True).csv(path)
+    writer = df.write.mode("overwrite").option("header", True)
+    # Spark trims text in CSV unless told otherwise, which would merge keys such as "view" and "view ".
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
