@@ -13,6 +13,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +120,12 @@ def _chunks(text: str) -> list[str]:
     return [MARK + word for word in marked[1:].split(MARK)]
 
 
+@cache
+def _codec(model: bytes) -> PieceCodec:
+    """One codec for all tasks of a worker."""
+    return PieceCodec(model)
+
+
 def encode_documents(documents: DataFrame, model_file: str | None = None, text_col: str = "text", *,
                      ids_col: str = "token_ids", decoded_col: str = "decoded_text") -> DataFrame:
     """All columns, with the token ids of each whole text and the text decoded from them.
@@ -131,7 +138,7 @@ def encode_documents(documents: DataFrame, model_file: str | None = None, text_c
     kept = [c for c in documents.columns if c not in (ids_col, decoded_col)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model.value)
+        codec = _codec(model.value)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_OUT):
                 part = batch.slice(start, ROWS_OUT)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,12 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 ROWS_OUT = 500
-REMEMBERED = 400_000
+#: Words that a worker remembers; those seen first stay, as they are the frequent ones.
+REMEMBERED = 600_000
+AT_ONCE = 4000  # words or texts given to the library together
+
+
+_MARKS = set(".,;:!?")
 
 
 class WordCodec:
@@ -36,25 +42,43 @@ class WordCodec:
         self.end = b"" if end_id is None else np.array([end_id], np.int32).tobytes()
         self.words: dict[str, bytes | None] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.int32).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+        for start in range(0, len(texts), AT_ONCE):
+            for found in self.tokenizer.encode_batch(texts[start:start + AT_ONCE], add_special_tokens=False):
+                yield np.array(found.ids, np.int32).tobytes()
+
+    def _learn(self, words: set[str]) -> list[str]:
+        """Add the words that are new, and return them."""
+        new = [w for w in words if w not in self.words]
+        # Letters and a mark after them are always apart, so such a word costs nothing beside its letters.
+        marked = [w for w in new if w[-1:] in _MARKS and w[1:-1].isalpha() and w[0] == " "]
+        new = list({*new, *(w[:-1] for w in marked), *(w[-1] for w in marked)}.difference(marked, self.words))
+        self.words.update(zip(new, self._ids(new), strict=True))
+        self.words.update((w, None) for w in new if w[-1:].isspace())
+        self.words.update((w, self.words[w[:-1]] + self.words[w[-1]]) for w in marked)
+        return new + marked
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id."""
         split = [t.split(" ") for t in texts]
-        wanted = {" " + w for words in split for w in words[1:]} | {words[0] for words in split}
-        new = [w for w in wanted if w not in self.words]
-        if len(self.words) + len(new) > REMEMBERED:
-            self.words, new = {}, list(wanted)
-        self.words.update(zip(new, self._ids(new), strict=True))
-        self.words.update((w, None) for w in new if w[-1:].isspace())
+        new = self._learn({" " + w for words in split for w in words[1:]} | {words[0] for words in split})
         out = []
         for text, words in zip(texts, split, strict=True):
             parts = [self.words[words[0]], *(self.words[" " + w] for w in words[1:])]
-            out.append(np.frombuffer((self._ids([text])[0] if None in parts else b"".join(parts)) + self.end, np.int32))
+            out.append(np.frombuffer((next(self._ids([text])) if None in parts else b"".join(parts)) + self.end, np.int32))
+        if len(self.words) > REMEMBERED:
+            for word in new:
+                del self.words[word]
         return out
 
 
+@cache
+def _codec(tokenizer: str, end_id: int | None) -> WordCodec:
+    """One codec for all tasks of a worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
+    return WordCodec(tokenizer, end_id)
+
+
 def write_tokens(documents: DataFrame, path: str, tokenizer_file: str | None = None, id_col: str = "doc_id",
                  text_col: str = "text", *, end_id: int | None = 0, encoding: str = "dictionary",
                  row_group_bytes: int = 32 << 20, page_rows: int = 2000) -> None:
@@ -71,7 +95,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str | None = N
         tokenizer = spark.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = WordCodec(tokenizer.value, end_id)
+        codec = _codec(tokenizer.value, end_id)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_OUT):
                 part = batch.slice(start, ROWS_OUT)
