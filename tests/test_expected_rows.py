@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,15 +106,14 @@ def test_stream_of_a_table_stored_as_a_folder(spark, odd, scratch):
     assert counts[0] == counts[1] and counts[0]
 
 
-def test_forecast_beats_the_mean_of_eight_weeks(spark, sf001):
-    orders, sessions = read_shop_table(spark, sf001, "shop_orders"), read_shop_table(spark, sf001, "sessions")
-    total = (orders.where("status = 'delivered'").join(sessions.select("session_id").distinct(), "session_id")
-             .groupBy("order_date").agg(F.sum("total_amount").cast("double").alias("revenue")))
-    errors = [0.0, 0.0]
-    for last in (DAY(2024, 1, 2), DAY(2024, 10, 31), DAY(2024, 11, 30)):
-        forecast = revenue_forecast(orders.where(F.col("order_date") <= F.lit(last)), sessions)
-        real = total.where(F.col("order_date").between(last + dt.timedelta(1), last + dt.timedelta(28))).agg(F.sum("revenue")).first()[0]
-        weeks = total.where(F.col("order_date").between(last - dt.timedelta(55), last)).agg(F.sum("revenue")).first()[0] / 2
-        errors[0] += abs(forecast.agg(F.sum("forecast_revenue")).first()[0] - real)
-        errors[1] += abs(weeks - real)
-    assert errors[0] < errors[1]
+def test_forecast_beats_the_mean_of_eight_weeks(spark):
+    # A made-up shop that grows steadily, sells more at weekends and doubles in November and December.
+    revenue = lambda d: (100 + (d - DAY(2023, 1, 1)).days / 10) * (1 + (d.month > 10)) * (1 + (d.weekday() > 4) / 2)
+    days = [DAY(2023, 1, 1) + dt.timedelta(i) for i in range(731)]
+    orders = spark.createDataFrame([(i, 1, i, d, None, None, None, Decimal(round(revenue(d))), "delivered", None)
+                                    for i, d in enumerate(days)], SHOP_ORDERS)
+    sessions = spark.createDataFrame([(i, 1, "email", dt.datetime(2023, 1, 1)) for i in range(731)], SESSIONS)
+    found = {r.forecast_date: r.forecast_revenue for r in revenue_forecast(orders, sessions).collect()}
+    mean = sum(map(revenue, days[-56:])) / 56
+    assert len(found) == 28
+    assert sum(abs(found[d] - revenue(d)) for d in found) < 0.5 * sum(abs(mean - revenue(d)) for d in found)
