@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 MARK = "▁"  # stands for a space
 #: Chunks remembered by a worker, twice: the recent ones and those before them.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 ROWS_OUT = 500
 _CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
 
