@@ -1,10 +1,10 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
 Symbols merge by a score-ordered agenda: of all adjacent pairs that form a piece, the one with the
-best score merges first, the leftmost of equal ones. No piece holds a space mark after another
-character, so a text falls apart into chunks, spaces and the word after them, that are encoded one by
-one. Each Arrow batch encodes its new chunks together and checks them against the sentencepiece
-library, ids and decoded text alike.
+best score merges first, the leftmost of equal ones. No piece holds a line feed, or a space behind
+another character, and most marks never follow a letter in a piece. There a text falls apart, first
+into words with the spaces before them, and those into chunks that are encoded one by one. Each Arrow batch encodes its new chunks together and checks them against
+the sentencepiece library, ids and decoded text alike.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import string
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ MARK = "▁"  # stands for a space
 #: Chunks remembered by a worker, twice: the recent ones and those before them.
 REMEMBERED = 800_000
 ROWS_OUT = 500
-_CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
+_WORD = re.compile(f"{MARK}+[^{MARK}]*")
 
 
 class PieceCodec:
@@ -36,16 +39,21 @@ class PieceCodec:
         names = [self.library.id_to_piece(i) for i in range(self.library.vocab_size())]
         plain = [i for i in range(len(names)) if not (
             self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i))]
-        if any(MARK in names[i].lstrip(MARK) for i in plain) or any(self.library.is_unused(i) for i in plain):
-            raise ValueError("the vocabulary has pieces that reach over a space, or unused ones")
+        if any(MARK in names[i].lstrip(MARK) or "\n" in names[i] or self.library.is_unused(i) for i in plain):
+            raise ValueError("the vocabulary has pieces that reach over a space or a line, or unused ones")
+        behind_letters = {b for i in plain for a, b in pairwise(names[i]) if a.isalpha()}
+        apart = re.escape("".join(c for c in string.punctuation if c not in behind_letters))
+        letters, others = r"[^\W\d_]*", rf"(?:(?![\n{MARK}])[\W\d_])"
+        self.chunks = re.compile(
+            rf"\n+|(?!\Z){MARK}*{others}*{letters}(?:(?![{apart}]){others}+{letters})*").findall
         self.ids = {names[i]: i for i in plain}
-        self.scores = {names[i]: self.library.get_score(i) for i in plain}
+        self.order = {names[i]: -self.library.get_score(i) for i in plain}
         self.byte_ids = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         # Decoded, a byte over 127 is a lone surrogate until its neighbours are known.
         self.texts = ["" if self.library.is_control(i) else n.replace(MARK, " ") for i, n in enumerate(names)]
         for b, i in enumerate(self.byte_ids):
             self.texts[i] = bytes([b]).decode("utf-8", "surrogateescape")
-        self.first = self.merge(MARK + "a")
+        self.line = self.merge(MARK + "\n")
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -54,10 +62,8 @@ class PieceCodec:
         symbols: list[str] = list(chunk)
         right = [*range(1, len(symbols)), -1]
         left = [*range(-1, len(symbols) - 1)]
-        scores, agenda = self.scores, []
-        for i in range(len(symbols) - 1):
-            if (pair := symbols[i] + symbols[i + 1]) in scores:
-                agenda.append((-scores[pair], i, pair))
+        order = self.order
+        agenda = [(order[pair], i, pair) for i, pair in enumerate(map(add, chunk, chunk[1:])) if pair in order]
         heapq.heapify(agenda)
         while agenda:
             _, i, pair = heapq.heappop(agenda)
@@ -68,10 +74,10 @@ class PieceCodec:
             right[i] = after = right[j]
             if after >= 0:
                 left[after] = i
-                if (new := pair + symbols[after]) in scores:
-                    heapq.heappush(agenda, (-scores[new], i, new))
-            if (before := left[i]) >= 0 and (new := symbols[before] + pair) in scores:
-                heapq.heappush(agenda, (-scores[new], before, new))
+                if (new := pair + symbols[after]) in order:
+                    heapq.heappush(agenda, (order[new], i, new))
+            if (before := left[i]) >= 0 and (new := symbols[before] + pair) in order:
+                heapq.heappush(agenda, (order[new], before, new))
         out: list[int] = []
         for symbol in filter(None, symbols):
             if symbol in self.ids:
@@ -89,19 +95,25 @@ class PieceCodec:
         known = [c for c in new if c in self.older]
         self.recent.update((c, self.older[c]) for c in known)
         new = [c for c in new if c not in self.recent]
+        if not new:
+            return
         ids = [self.merge(c) for c in new]
-        # Behind another word, as the library has no tokens for a space alone.
-        plain = ["a" + c.replace(MARK, " ") for c in new]
-        behind = [self.first + i for i in ids]
+        # On a new line, as the library puts a space before a text.
+        plain = ["\n" + c.replace(MARK, " ") for c in new]
+        behind = [self.line + i for i in ids]
         if behind != self.library.encode(plain, num_threads=1) or plain != self.library.decode(behind, num_threads=1):
             raise AssertionError("the encoding differs from that of the sentencepiece library")
         self.recent.update((c, np.array(i, np.int32).tobytes()) for c, i in zip(new, ids, strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without begin and end ids."""
-        split = [_chunks(t) for t in texts]
-        self.learn({c for chunks in split for c in chunks})
-        return [np.frombuffer(b"".join(map(self.recent.__getitem__, chunks)), np.int32) for chunks in split]
+        split = [_words(t) for t in texts]
+        words = set().union(*split)
+        chunks = {w: self.chunks(w) for w in words if w not in self.recent}
+        self.learn(words.difference(chunks).union(*chunks.values()))
+        ids = self.recent.__getitem__
+        self.recent.update([(w, b"".join(map(ids, parts))) for w, parts in chunks.items() if len(parts) > 1])
+        return [np.frombuffer(b"".join(map(ids, found)), np.int32) for found in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text of a list of ids."""
@@ -111,12 +123,13 @@ class PieceCodec:
         return text[1:] if text.startswith(" ") else text
 
 
-def _chunks(text: str) -> list[str]:
+def _words(text: str) -> list[str]:
+    """The words of a text, each with the spaces before it."""
     if not text:
         return []
     marked = MARK + text.replace(" ", MARK)
     if MARK * 2 in marked or marked[-1] == MARK:
-        return _CHUNK.findall(marked)
+        return _WORD.findall(marked)
     return [MARK + word for word in marked[1:].split(MARK)]
 
 

@@ -7,6 +7,7 @@ reader of some documents or of the counts alone skips the other pages and the to
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -14,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,9 +25,10 @@ ROWS_OUT = 500
 #: Words that a worker remembers; those seen first stay, as they are the frequent ones.
 REMEMBERED = 600_000
 AT_ONCE = 4000  # words or texts given to the library together
-
-
-_MARKS = set(".,;:!?")
+#: How a byte-level tokenizer splits a text before it merges, and how it writes the bytes.
+_SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)).difference(_PRINTED)))}
 
 
 class WordCodec:
@@ -33,30 +36,42 @@ class WordCodec:
 
     A byte-level tokenizer never joins a space, or what follows it, to a character before the space.
     Only within a run of white space does the rest of the run matter, so a text with such a run
-    before a space is encoded as a whole.
+    before a space is encoded as a whole. New words in Latin letters are split here, and only their
+    parts given to the tokenizer's model, which takes a third of the time. Others are left to the
+    whole tokenizer, as it may know other letters than this Python does.
     """
 
     def __init__(self, tokenizer: str, end_id: int | None):
+        split = json.loads(tokenizer)["pre_tokenizer"] or {}
+        if split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True):
+            raise ValueError("not a byte-level tokenizer that splits texts by itself")
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.end = b"" if end_id is None else np.array([end_id], np.int32).tobytes()
         self.words: dict[str, bytes | None] = {}
+        self.parts: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> Iterator[bytes]:
+    def _whole(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), AT_ONCE):
             for found in self.tokenizer.encode_batch(texts[start:start + AT_ONCE], add_special_tokens=False):
                 yield np.array(found.ids, np.int32).tobytes()
 
+    def _part(self, part: str) -> bytes:
+        if (ids := self.parts.get(part)) is None:
+            symbols = part.encode().decode("latin-1").translate(_BYTES)
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], np.int32).tobytes()
+            if len(self.parts) < REMEMBERED:
+                self.parts[part] = ids
+        return ids
+
     def _learn(self, words: set[str]) -> list[str]:
         """Add the words that are new, and return them."""
         new = [w for w in words if w not in self.words]
-        # Letters and a mark after them are always apart, so such a word costs nothing beside its letters.
-        marked = [w for w in new if w[-1:] in _MARKS and w[1:-1].isalpha() and w[0] == " "]
-        new = list({*new, *(w[:-1] for w in marked), *(w[-1] for w in marked)}.difference(marked, self.words))
-        self.words.update(zip(new, self._ids(new), strict=True))
+        other = [w for w in new if w and max(w) >= "\u0250"]
+        self.words.update((w, b"".join(map(self._part, _SPLIT.findall(w)))) for w in set(new).difference(other))
+        self.words.update(zip(other, self._whole(other), strict=True))
         self.words.update((w, None) for w in new if w[-1:].isspace())
-        self.words.update((w, self.words[w[:-1]] + self.words[w[-1]]) for w in marked)
-        return new + marked
+        return new
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id."""
@@ -65,7 +80,7 @@ class WordCodec:
         out = []
         for text, words in zip(texts, split, strict=True):
             parts = [self.words[words[0]], *(self.words[" " + w] for w in words[1:])]
-            out.append(np.frombuffer((next(self._ids([text])) if None in parts else b"".join(parts)) + self.end, np.int32))
+            out.append(np.frombuffer((next(self._whole([text])) if None in parts else b"".join(parts)) + self.end, np.int32))
         if len(self.words) > REMEMBERED:
             for word in new:
                 del self.words[word]

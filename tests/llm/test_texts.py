@@ -111,6 +111,26 @@ def test_piece_encoding_equals_the_library(documents):
     assert sorted(map(as_key, found)) == sorted(as_key((i, e, library.decode(e))) for i, e in ids)
 
 
+def test_codecs_equal_their_libraries_on_known_and_new_texts():
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        pieces = piece_encoding.PieceCodec(file.read())
+    with open(os.path.join(folder, "byte_bpe_50k.json")) as file:
+        words = token_tables.WordCodec(file.read(), None)
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    draw = random.Random(9)
+    parts = ["a", "The", "don't", "'s", "x.y", "...", "\n", "\t", " ", "  ", "\r\n", "\x1c", "\x85", "\xa0", "é", "中", "😀", "ß,", "ɐ", "Ա",
+             "$", "12", "²", "_", "▁", "</s>", "<0x0A>", ").", "http://", "\0"]
+    texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
+    for _ in range(2):  # the second time nothing is new
+        ids = pieces.encode(texts)
+        assert [i.tolist() for i in ids] == pieces.library.encode(texts)
+        assert [pieces.decode(i.tolist()) for i in ids] == [pieces.library.decode(i.tolist()) for i in ids]
+        assert [i.tolist() for i in words.encode(texts)] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("encoding", ["dictionary", "delta"])
 def test_token_tables_round_trip(spark, documents, scratch, encoding):
     from tokenizers import Tokenizer
