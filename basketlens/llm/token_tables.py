@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,12 +23,13 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 ROWS_OUT = 500
-#: Words that a worker remembers; those seen first stay, as they are the frequent ones.
-REMEMBERED = 600_000
+#: Words that a worker remembers, and as many parts of words; those seen first stay, as they are the frequent ones.
+REMEMBERED = 350_000
 AT_ONCE = 4000  # words or texts given to the library together
 #: How a byte-level tokenizer splits a text before it merges, and how it writes the bytes.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_SPACE = "Ġ"
 _BYTES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)).difference(_PRINTED)))}
 
 
@@ -48,38 +50,41 @@ class WordCodec:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.end = b"" if end_id is None else np.array([end_id], np.int32).tobytes()
-        self.words: dict[str, bytes | None] = {}
+        self.words: dict[str, bytes | None] = {}  # ids of each word with a space before it
         self.parts: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), AT_ONCE):
             for found in self.tokenizer.encode_batch(texts[start:start + AT_ONCE], add_special_tokens=False):
-                yield np.array(found.ids, np.int32).tobytes()
+                yield array("i", found.ids).tobytes()
 
     def _part(self, part: str) -> bytes:
         if (ids := self.parts.get(part)) is None:
-            symbols = part.encode().decode("latin-1").translate(_BYTES)
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(symbols)], np.int32).tobytes()
+            if part.isascii() and part.isprintable():
+                symbols = part.replace(" ", _SPACE)
+            else:
+                symbols = part.encode().decode("latin-1").translate(_BYTES)
+            ids = array("i", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
             if len(self.parts) < REMEMBERED:
                 self.parts[part] = ids
         return ids
 
-    def _learn(self, words: set[str]) -> list[str]:
-        """Add the words that are new, and return them."""
-        new = [w for w in words if w not in self.words]
-        other = [w for w in new if w and max(w) >= "\u0250"]
-        self.words.update((w, b"".join(map(self._part, _SPLIT.findall(w)))) for w in set(new).difference(other))
-        self.words.update(zip(other, self._whole(other), strict=True))
-        self.words.update((w, None) for w in new if w[-1:].isspace())
-        return new
+    def _words(self, words: list[str]) -> list[bytes | None]:
+        """The ids of each word, or None if what follows it matters."""
+        other = [w for w in words if w and max(w) >= "\u0250"]
+        known = dict(zip(other, self._whole(other), strict=True))
+        return [None if w[-1:].isspace() else known[w] if w in known else b"".join(map(self._part, _SPLIT.findall(w)))
+                for w in words]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id."""
         split = [t.split(" ") for t in texts]
-        new = self._learn({" " + w for words in split for w in words[1:]} | {words[0] for words in split})
+        first = self._words([words.pop(0) for words in split])
+        new = [w for w in set().union(*split) if w not in self.words]
+        self.words.update(zip(new, self._words([" " + w for w in new]), strict=True))
         out = []
-        for text, words in zip(texts, split, strict=True):
-            parts = [self.words[words[0]], *(self.words[" " + w] for w in words[1:])]
+        for text, start, words in zip(texts, first, split, strict=True):
+            parts = [start, *map(self.words.__getitem__, words)]
             out.append(np.frombuffer((next(self._whole([text])) if None in parts else b"".join(parts)) + self.end, np.int32))
         if len(self.words) > REMEMBERED:
             for word in new:
