@@ -9,6 +9,7 @@ the sentencepiece library, ids and decoded text alike.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import os
 import re
@@ -107,6 +108,13 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without begin and end ids."""
+        gc.disable()  # it would walk the many short lists made here again and again; none is in a cycle
+        try:
+            return self._encode(texts)
+        finally:
+            gc.enable()
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [_words(t) for t in texts]
         words = set().union(*split)
         chunks = {w: self.chunks(w) for w in words if w not in self.recent}
