@@ -177,26 +177,23 @@ def ordered_funnel(events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) ->
 
     A session reaches the first step at its earliest event of that step and each
     later step at its earliest event of that step at or after the time it reached
-    the previous one. Each stage joins one row per session with the events of a
-    single step, and aggregates back to one row per session.
+    the previous one. One row per session, with the time and rank of its last step,
+    meets the events of each later step in turn; every step is read and joined once.
     """
-    timed = (events.where(F.col("session_id").isNotNull() & F.col("event_time").isNotNull()
-                          & F.col("event_type").isin(*steps))
-             .select("session_id", "event_type", "event_time").distinct())
-    reached = (timed.where(F.col("event_type") == steps[0]).groupBy("session_id")
-               .agg(F.min("event_time").alias("_t")))
-    stages = [reached.select("session_id", F.lit(1).alias("_rank"))]
-    for rank, step in enumerate(steps[1:], start=2):
-        later = (timed.where(F.col("event_type") == step)
-                 .join(reached.withColumnRenamed("_t", "_prev"), "session_id")
-                 .where(F.col("event_time") >= F.col("_prev")))
-        reached = later.groupBy("session_id").agg(F.min("event_time").alias("_t"))
-        stages.append(reached.select("session_id", F.lit(rank).alias("_rank")))
-    union = stages[0]
-    for stage in stages[1:]:
-        union = union.unionByName(stage)
-    counts = union.agg(*[F.count_if(F.col("_rank") == i).alias(f"_n{i}")
-                         for i in range(1, len(steps) + 1)])
+    timed = events.where(F.col("session_id").isNotNull() & F.col("event_time").isNotNull())
+    at_step = lambda step: timed.where(F.col("event_type") == step).select("session_id", "event_time")
+    reached = (at_step(steps[0]).groupBy("session_id")
+               .agg(F.min("event_time").alias("_t"), F.lit(1).alias("_rank")))
+    for step in steps[1:]:
+        later = at_step(step).withColumnRenamed("session_id", "_session")
+        # A session that missed a step has no time, so it matches no later event.
+        reached = (reached.join(later, (F.col("session_id") == F.col("_session"))
+                                & (F.col("event_time") >= F.col("_t")), "left")
+                   .groupBy("session_id")
+                   .agg(F.min("event_time").alias("_t"),
+                        (F.max("_rank") + F.max(F.col("event_time").isNotNull()).cast("int")).alias("_rank")))
+    counts = reached.agg(*[F.count_if(F.col("_rank") >= i).alias(f"_n{i}")
+                           for i in range(1, len(steps) + 1)])
     rows = [F.struct(F.lit(s).alias("step"), F.lit(i).alias("step_rank"),
                      F.col(f"_n{i}").alias("sessions"),
                      F.try_divide(F.col(f"_n{i}").cast("double"), F.col("_n1")).alias("rate_from_start"))
