@@ -15,6 +15,8 @@ from basketlens.llm.shared import named, one_space, without, words
 SYMBOLS = "#*$%&|<>"
 #: Words in a window that counts as a repeat when found again in the same text; hashed as 1 + 1 + 2 + 4.
 WINDOW = 8
+#: Words of a line that are searched together for repeats; the longer a text, the fewer of its words are new.
+LINE_WINDOW = 256
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 #: A document is rejected if less than this share of its word characters is left.
@@ -31,14 +33,26 @@ def _count(line: Column, characters: str) -> Column:
     return F.length(line) - F.length(without(line, characters))
 
 
+def _few_words(line: Column) -> Column:
+    """Whether at most a third of the words are distinct in most windows of LINE_WINDOW words.
+
+    The windows cover the whole line; the last one reaches back to be as long as the others.
+    """
+    few = "3 * size(array_distinct({0})) <= size({0})"
+    window = f"slice(w, least(i * {LINE_WINDOW}, size(w) - {LINE_WINDOW}) + 1, {LINE_WINDOW})"
+    windows = f"transform(sequence(0, (size(w) - 1) div {LINE_WINDOW}), i -> {window})"
+    most = f"transform(array({windows}), s -> 2 * size(filter(s, v -> {few.format('v')})) > size(s))[0]"
+    return F.call_function("transform", F.array(F.split(line, " ")), F.expr(
+        f"w -> case when size(w) <= {LINE_WINDOW} then {few.format('w')} else {most} end"))[0]
+
+
 def _failed(line: Column) -> Column:
     """Whether a line fails the punctuation, the navigation or the boilerplate rule."""
     size = F.length(line)
     # Decoration instead of sentences: many symbols or exclamation marks.
     punctuation = (10 * _count(line, "#*$%&<>") > size) | (10 * _count(line, "!") > size)
     # Menus and tables: short entries between bars, or the same few words again and again.
-    few_words = named(F.split(line, " "), lambda w: 3 * F.size(F.array_distinct(w)) <= F.size(w))
-    navigation = (25 * _count(line, "|") > size) | ((size >= 40) & few_words)
+    navigation = (25 * _count(line, "|") > size) | ((size >= 40) & _few_words(line))
     phrase = F.lower(line).rlike("|".join(BOILERPLATE))
     return punctuation | navigation | ((size <= 120) & phrase)
 

@@ -58,6 +58,16 @@ def test_line_cleaning_removes_lines_then_documents(spark):
     assert {r.doc_id: r.text for r in kept} == {1: PROSE.format(1, 2), 3: PROSE.format(5, 6)}
 
 
+def test_line_cleaning_keeps_long_texts_on_one_line(spark):
+    draw = random.Random(8)
+    # Common words come often and rare ones seldom, as in real texts: under a third of the words are distinct.
+    prose = " ".join(f"w{int(1.0004 ** draw.randrange(20_000))}" for _ in range(20_000))
+    assert 3 * len(set(prose.split())) < 20_000
+    menu = "home about news shop contact " * 400
+    table = spark.createDataFrame([(1, prose), (2, prose + "\n" + menu)], "doc_id int, text string")
+    assert {r.doc_id: r.text for r in line_cleaning.keep_clean_documents(table).collect()} == {1: prose, 2: prose}
+
+
 def test_fingerprints_and_groups(documents):
     def fingerprint(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
