@@ -6,8 +6,9 @@ to it; vectors that meet in a cell are compared by cosine. That finds the connec
 exact number of links then comes from comparing the members of each component with each other, since
 linked vectors are always in one component.
 
-Equal vectors count as one with a weight. Cells and components of more than CROWD members are cut up:
-a cell into random parts, which differ from cell to cell, and a component into pairs of blocks.
+Equal vectors count as one with a weight. Cells of more than CROWD members, and components of more than
+BLOCK, are cut into blocks, and every two blocks are compared: so no task holds a whole crowd, and all
+members still meet.
 """
 
 from __future__ import annotations
@@ -113,7 +114,7 @@ def _near(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _link_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Edges that connect each cell's linked vectors: one for each vector at most."""
-    for group in _groups(batches, ["label", "cell", "part"]):
+    for group in _groups(batches, ["label", "cell", "one", "two"]):
         near = _near(units := _units(group["vector"].combine_chunks()), units)
         if near.sum() <= len(near):
             continue
@@ -158,10 +159,14 @@ def link_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col: s
     in_cells = nodes.select("label", "node", "vector").mapInArrow(
         _emit_cells, nodes.select("label", F.col("label").alias("cell"), "node", "vector").schema)
     crowds = stored(in_cells.groupBy("label", "cell").count().filter(F.col("count") > CROWD), "crowded-cells")
-    parts = F.ceil(F.coalesce("count", F.lit(1)) / CROWD)
+    # Two blocks hold about CROWD members. A crowd has three blocks at least; all others are one block.
+    blocks = F.coalesce(F.ceil(2 * F.col("count") / CROWD), F.lit(1).cast("bigint"))
+    others = F.filter(F.sequence(F.lit(0).cast("bigint"), blocks - 1), lambda b: (b != F.col("block")) | (blocks == 1))
     edges = (in_cells.join(crowds, ["label", "cell"], "left")
-             .withColumn("part", F.pmod(F.xxhash64("cell", "node"), parts)).drop("count")
-             .repartition(n, "label", "cell", "part").sortWithinPartitions("label", "cell", "part")
+             .withColumn("block", F.pmod(F.xxhash64("cell", "node"), blocks)).withColumn("other", F.explode(others))
+             .select("label", "cell", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+                     "node", "vector")
+             .repartition(n, "label", "cell", "one", "two").sortWithinPartitions("label", "cell", "one", "two")
              .mapInArrow(_link_cells, "a bigint, b bigint").distinct())
     groups = connected_components(edges)
 

@@ -31,6 +31,19 @@ def test_embedding_links(spark, monkeypatch):
     assert lattice_dedup.link_embeddings(table.limit(0)).count() == 0
 
 
+def test_crowded_cells_find_the_same_links(spark, monkeypatch):
+    draw = random.Random(6)
+    rows = []
+    for i in range(1500):  # pairs with a cosine of about 0.95, in cells with many others
+        vector = [draw.gauss(0, 1) for _ in range(24)]
+        rows += [(2 * i, vector, 0), (2 * i + 1, [x + draw.gauss(0, 0.32) for x in vector], 0)]
+    table = spark.createDataFrame(rows, "vec_id int, embedding array<double>, label int").cache()
+    want = sorted(lattice_dedup.link_embeddings(table).collect())
+    assert sum(r.n_links for r in want) > 2000
+    monkeypatch.setattr(lattice_dedup, "CROWD", 2)
+    assert sorted(lattice_dedup.link_embeddings(table).collect()) == want
+
+
 def test_lattice_points_are_the_nearest():
     import numpy as np
     points = np.random.default_rng(4).normal(0, 2, (200, 8))
