@@ -3,8 +3,9 @@
 Symbols merge by a score-ordered agenda: of all adjacent pairs that form a piece, the one with the
 best score merges first, the leftmost of equal ones. No piece holds a line feed, or a space behind
 another character, and most marks never follow a letter in a piece. There a text falls apart, first
-into words with the spaces before them, and those into chunks that are encoded one by one. Each Arrow batch encodes its new chunks together and checks them against
-the sentencepiece library, ids and decoded text alike.
+into words with the spaces before them, and those into chunks that are encoded one by one. Each Arrow
+batch encodes its new chunks together and checks them, and the new words joined from them, against the
+sentencepiece library, ids and decoded text alike.
 """
 
 from __future__ import annotations
@@ -44,7 +45,9 @@ class PieceCodec:
             raise ValueError("the vocabulary has pieces that reach over a space or a line, or unused ones")
         behind_letters = {b for i in plain for a, b in pairwise(names[i]) if a.isalpha()}
         apart = re.escape("".join(c for c in string.punctuation if c not in behind_letters))
-        letters, others = r"[^\W\d_]*", rf"(?:(?![\n{MARK}])[\W\d_])"
+        # Some numerals, such as a superscript two, are neither letters nor decimal digits, but \w holds them.
+        numerals = "".join({c for c in "".join(names) if c.isnumeric() and not c.isalpha() and not c.isdecimal()})
+        letters, others = rf"[^\W\d_{numerals}]*", rf"(?:(?![\n{MARK}])[\W\d_{numerals}])"
         self.chunks = re.compile(
             rf"\n+|(?!\Z){MARK}*{others}*{letters}(?:(?![{apart}]){others}+{letters})*").findall
         self.ids = {names[i]: i for i in plain}
@@ -99,12 +102,16 @@ class PieceCodec:
         if not new:
             return
         ids = [self.merge(c) for c in new]
+        self.check(new, ids)
+        self.recent.update((c, np.array(i, np.int32).tobytes()) for c, i in zip(new, ids, strict=True))
+
+    def check(self, parts: list[str], ids: list[list[int]]) -> None:
+        """Fails if the library gives other ids for parts of a text, or other text for the ids."""
         # On a new line, as the library puts a space before a text.
-        plain = ["\n" + c.replace(MARK, " ") for c in new]
+        plain = ["\n" + p.replace(MARK, " ") for p in parts]
         behind = [self.line + i for i in ids]
         if behind != self.library.encode(plain, num_threads=1) or plain != self.library.decode(behind, num_threads=1):
             raise AssertionError("the encoding differs from that of the sentencepiece library")
-        self.recent.update((c, np.array(i, np.int32).tobytes()) for c, i in zip(new, ids, strict=True))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, without begin and end ids."""
@@ -120,7 +127,10 @@ class PieceCodec:
         chunks = {w: self.chunks(w) for w in words if w not in self.recent}
         self.learn(words.difference(chunks).union(*chunks.values()))
         ids = self.recent.__getitem__
-        self.recent.update([(w, b"".join(map(ids, parts))) for w, parts in chunks.items() if len(parts) > 1])
+        joined = {w: b"".join(map(ids, parts)) for w, parts in chunks.items() if len(parts) > 1}
+        if joined:  # the cuts between chunks are checked too
+            self.check([*joined], [np.frombuffer(i, np.int32).tolist() for i in joined.values()])
+        self.recent.update(joined)
         return [np.frombuffer(b"".join(map(ids, found)), np.int32) for found in split]
 
     def decode(self, ids: list[int]) -> str:

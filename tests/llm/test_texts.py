@@ -141,6 +141,21 @@ def test_codecs_equal_their_libraries_on_known_and_new_texts():
         assert [i.tolist() for i in words.encode(texts)] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_pieces_reach_from_numerals_to_punctuation():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = piece_encoding.PieceCodec(file.read())
+    texts = ["It has 30 m².", "km².", "m², x³) and ½."]
+    assert [i.tolist() for i in codec.encode(texts)] == codec.library.encode(texts)
+
+
+def test_a_wrong_cut_inside_a_word_is_noticed():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        codec = piece_encoding.PieceCodec(file.read())
+    codec.chunks = re.compile(".").findall
+    with pytest.raises(AssertionError):
+        codec.encode(["word"])
+
+
 @pytest.mark.parametrize("encoding", ["dictionary", "delta"])
 def test_token_tables_round_trip(spark, documents, scratch, encoding):
     from tokenizers import Tokenizer
