@@ -39,7 +39,7 @@ _INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd
               "strong sub sup time tt u var wbr".split())
 _CONTAINERS = set("article aside body dialog div dl fieldset footer form header main menu nav ol section select table "
                   "ul button".split())
-_BOILERPLATE_TAGS = set("aside button dialog footer form menu nav select".split())
+_BOILERPLATE_TAGS = set("aside button dialog footer menu nav select".split())
 _BOILERPLATE_NAMES = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disclaimer footer login menu modal nav navbar navigation newsletter notice pagination "
@@ -51,7 +51,11 @@ _BOILERPLATE_NAMES = set(
 class _Container:
     tag: str
     path: int
-    skipped: bool
+    parent: _Container | None = None
+    named: bool = False  # its name or form tag tells of boilerplate
+    skipped: bool = False
+    unlinked: int = 0  # characters outside links, in it and in all it holds
+    holds_main: bool = False
     chars: int = 0
     link_chars: int = 0
     texts: list[int] = field(default_factory=list)
@@ -61,9 +65,29 @@ def _hash(*parts: object) -> int:
     return xxhash.xxh64_intdigest("\x1f".join(map(str, parts))) - 2**63
 
 
+def _skip_boilerplate(boxes: list[_Container]) -> None:
+    """Skip containers named like boilerplate, but not those around the main part of the page.
+
+    That part is a main element, the longest article, or whatever holds most of the unlinked text.
+    """
+    for box in reversed(boxes):  # what a container holds comes after it
+        box.unlinked += max(0, box.chars - box.link_chars)
+        if box.parent and not box.skipped:
+            box.parent.unlinked += box.unlinked
+    articles = [b for b in boxes if b.tag == "article" and not b.named and not b.skipped]
+    main = [b for b in boxes if b.tag == "main" and not b.skipped] + sorted(articles, key=lambda b: -b.unlinked)[:1]
+    for box in main:
+        while box and not box.holds_main:
+            box.holds_main = True
+            box = box.parent
+    for box in boxes[1:]:
+        by_name = box.named and not box.holds_main and 2 * box.unlinked <= boxes[0].unlinked
+        box.skipped = box.skipped or box.parent.skipped or by_name
+
+
 def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[list[str], list[_Container]]:
     """The blocks of main text in page order, and all containers; tokens in ``template`` are left out."""
-    root = _Container("", 0, False)
+    root = _Container("", 0)
     stack, seen, blocks, parts = [root], [root], [], []
     links = 0
 
@@ -75,8 +99,8 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[list[s
             token = _hash(top.path, text)
             top.texts.append(token)
             top.chars += len(text)
-            if not top.skipped and token not in template:
-                blocks.append(text)
+            if token not in template:
+                blocks.append((top, text))
 
     for match in _TOKEN.finditer(page):
         if match["text"]:
@@ -103,12 +127,14 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[list[s
         names = " ".join("".join(n) for n in _NAMES.findall(match["rest"])).lower()
         path = _hash(stack[-1].path, tag, re.sub(r"\d+", "", names))
         page_header = tag == "header" and not any(c.tag in ("article", "main") for c in stack)
-        skipped = (stack[-1].skipped or tag in _BOILERPLATE_TAGS or page_header or path in template
-                   or not _BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) and tag != "body")
-        stack.append(_Container(tag, path, skipped))
+        named = tag == "form" or tag != "body" and not _BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        stack.append(_Container(tag, path, stack[-1], named, tag in _BOILERPLATE_TAGS or page_header))
         seen.append(stack[-1])
     end_block()
-    return blocks, seen
+    _skip_boilerplate(seen)
+    for box in seen[1:]:
+        box.skipped = box.skipped or box.parent.skipped or box.path in template
+    return [text for box, text in blocks if not box.skipped], seen
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -83,6 +83,14 @@ def test_main_text_of_pages(spark):
     assert found[10].startswith("One thing another\nTitle 10")  # one page doesn't show its template
 
 
+@pytest.mark.parametrize("wrapper", ["<div class='content has-sidebar'>{}</div>", "<main class='no-comments'>{}</main>",
+                                     "<form id=aspnetForm>{}</form>", "<form><article>{}</article></form>"])
+def test_wrappers_named_like_boilerplate_keep_the_main_text(wrapper):
+    inner = "<p>The first of two long paragraphs.<p>And the second one.<div class='sidebar'>Our ads</div>"
+    blocks, _ = template_extract.read_page(f"<body><nav>Home</nav>{wrapper.format(inner)}<div class=related>More</div></body>")
+    assert blocks == ["The first of two long paragraphs.", "And the second one."]
+
+
 def test_archives_round_trip(spark, scratch):
     import os
     os.makedirs(f"{scratch}/arc")
