@@ -2,9 +2,9 @@
 
 Pages of a host are made from one template. A page is read as tokens: its containers, each with its
 path, and its pieces of text. Tokens that occur equally often on the same pages of a host form an
-equivalence class. The class of what is on every page once, nested by path, is the template's
-skeleton; text in it that never changes belongs to the template, and so do containers that hold links
-in place of text. What stays in the other slots, outside menus, adverts and the like, is the main text.
+equivalence class. Classes nest by path, and may be on all pages or only on some. Text beside
+which other text changes belongs to the template, and so do containers that hold links in place of text. What stays
+in the other slots, outside menus, adverts and the like, is the main text.
 
 Occurrence vectors are compared by sums of hashes of page and count. So a host's pages are never
 brought together, however many it has.
@@ -22,7 +22,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from basketlens.llm.shared import stored
 
@@ -138,43 +137,54 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[list[s
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's tokens outside known boilerplate, with how often they occur and what they hold."""
+    """Each page's tokens outside known boilerplate, with how often they occur and what is beside them.
+
+    Pages with the same tokens have the same ``page``. Those without any text are left out.
+    """
     for batch in batches:
-        out: list[tuple] = []
-        for host, key, page in zip(*(batch[c].to_pylist() for c in ("host", "key", "html")), strict=True):
+        out: list[dict] = []
+        for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
             count = defaultdict(lambda: [0, 0, 0, 0])
+            beside = defaultdict(int)
             for box in read_page(page or "")[1]:
                 if not box.skipped:
-                    for n, value in enumerate((1, box.chars, box.link_chars, len(box.texts))):
+                    beside[box.path] += len(box.texts)
+                    for n, value in enumerate((1, box.chars, box.link_chars)):
                         count[box.path, box.path][n] += value
                     for text in box.texts:
                         count[text, box.path][0] += 1
-            out += [(host, token, path, _hash(key, c[0]) % 2**31, *c[1:]) for (token, path), c in count.items()]
-        yield pa.RecordBatch.from_pylist([dict(zip(_KIND.names, row, strict=True)) for row in out], _ARROW)
+            if any(beside.values()):
+                same = _hash(*sorted((token, c[0]) for (token, _), c in count.items()))
+                out.append({"host": host, "page": same, "tokens": [
+                    {"token": token, "path": path, "vector": _hash(same, c[0]) % 2**31, "times": c[0], "chars": c[1],
+                     "link_chars": c[2], "texts": beside[path]} for (token, path), c in count.items()]})
+        yield pa.RecordBatch.from_pylist(out, _ARROW)
 
 
-_KIND = T.StructType([T.StructField("host", T.StringType()), *(T.StructField(n, T.LongType()) for n in (
-    "token", "path", "vector", "chars", "link_chars", "texts"))])
-_ARROW = pa.schema([(f.name, pa.string() if f.name == "host" else pa.int64()) for f in _KIND])
+_FIELDS = ("token", "path", "vector", "times", "chars", "link_chars", "texts")
+_KIND = "host string, page bigint, tokens array<struct<" + ", ".join(f"{n}: bigint" for n in _FIELDS) + ">>"
+_ARROW = pa.schema([("host", pa.string()), ("page", pa.int64()), ("tokens", pa.list_(pa.struct([(n, pa.int64()) for n in _FIELDS])))])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): the tokens that belong to the template of a host, from (host, key, html)."""
-    classes = stored(pages.mapInArrow(_tokens, _KIND).groupBy("host", "token", "path").agg(
-        F.count(F.lit(1)).alias("pages"), F.sum("vector").alias("vector"), F.sum("chars").alias("chars"),
-        F.sum("link_chars").alias("link_chars"), F.sum("texts").alias("texts")).filter(F.col("pages") >= MIN_PAGES), "page-tokens")
-    # The root is on every page once; its class is the skeleton.
-    skeleton = classes.filter("token = 0").select(F.col("host").alias("_host"), F.col("vector").alias("_all"))
-    same = classes["host"].eqNullSafe(skeleton["_host"]) & (classes["vector"] == skeleton["_all"])
-    fixed = classes.join(skeleton, same).drop("_host", "_all")
-    menus = fixed.filter((F.col("token") != 0) & (F.col("token") == F.col("path")) & (F.col("link_chars") > MAX_LINK_SHARE * F.col("chars")))
-    # Fixed text is the template's only where the text beside it changes: else the pages are copies.
-    texts = fixed.filter("token <> path").groupBy("host", "path").agg(
-        F.collect_list("token").alias("tokens"), F.count(F.lit(1)).alias("fixed"))  # no more than one page holds
-    slots = classes.filter("token = path").select(F.col("host").alias("_host"), F.col("path").alias("_path"), "texts", "pages")
-    labels = (texts.join(slots, texts["host"].eqNullSafe(slots["_host"]) & (texts["path"] == slots["_path"]))
-              .filter("2 * fixed * pages <= texts").select("host", F.explode("tokens").alias("token")))
-    return stored(menus.select("host", "token").unionByName(labels).groupBy("host").agg(
+    """(host, template): the tokens that belong to the template of a host, from (host, html)."""
+    # Copies of a page count once: what they share is their content, not a template.
+    different = pages.mapInArrow(_tokens, _KIND).dropDuplicates(["host", "page"])
+    tokens = stored(different.select("host", F.inline("tokens")).groupBy("host", "token", "path").agg(
+        F.count(F.lit(1)).alias("pages"), *[F.sum(c).alias(c) for c in _FIELDS[2:]]).filter(F.col("pages") >= MIN_PAGES), "page-tokens")
+    # Tokens of one class have equal vectors. Containers that a page has once are slots of its template.
+    boxes = tokens.filter("token = path")
+    menus = boxes.filter((F.col("times") == F.col("pages")) & (F.col("token") != 0)
+                         & (F.col("link_chars") > MAX_LINK_SHARE * F.col("chars")))
+    texts = tokens.filter("token <> path")
+    own = boxes.select(F.col("host").alias("_host"), F.col("path").alias("_path"))
+    placed = texts.join(own, texts["host"].eqNullSafe(own["_host"]) & (texts["path"] == own["_path"]))
+    # Classes are nested in their container. On their pages the text beside them has to change, else they
+    # are an article that several pages show.
+    classes = placed.groupBy("host", "path", "vector", "pages").agg(
+        F.collect_list("token").alias("tokens"), F.sum("times").alias("fixed"), F.first("texts").alias("texts"))
+    nested = classes.filter("2 * fixed <= texts").select("host", F.explode("tokens").alias("token"))
+    return stored(menus.select("host", "token").unionByName(nested).groupBy("host").agg(
         F.collect_set("token").alias("template")), "templates")
 
 
@@ -187,7 +197,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     host = F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(id_col).alias("key"), F.col(url_col).alias("url"), F.coalesce(host, F.lit("")).alias("host"),
                         F.col(html_col).alias("html"))
-    templates = host_templates(rows.select("host", F.col("key").cast("string").alias("key"), "html"))
+    templates = host_templates(rows.select("host", "html"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
