@@ -2,8 +2,8 @@
 
 Pages of a host are made from one template. A page is read as tokens: its containers, each with its
 path, and its pieces of text. Tokens that occur equally often on the same pages of a host form an
-equivalence class. Classes nest by path, and may be on all pages or only on some. Text beside
-which other text changes belongs to the template, and so do containers that hold links in place of text. What stays
+equivalence class. Classes nest by path, and may be on all pages or only on some. Text that is always in
+its container belongs to the template, and so do containers that hold links in place of text. What stays
 in the other slots, outside menus, adverts and the like, is the main text.
 
 Occurrence vectors are compared by sums of hashes of page and count. So a host's pages are never
@@ -177,14 +177,16 @@ def host_templates(pages: DataFrame) -> DataFrame:
     menus = boxes.filter((F.col("times") == F.col("pages")) & (F.col("token") != 0)
                          & (F.col("link_chars") > MAX_LINK_SHARE * F.col("chars")))
     texts = tokens.filter("token <> path")
-    own = boxes.select(F.col("host").alias("_host"), F.col("path").alias("_path"))
+    # A text is fixed if it is in the class of its container: wherever that is, the text is too.
+    own = boxes.select(F.col("host").alias("_host"), F.col("path").alias("_path"), F.col("vector").alias("_vector"))
     placed = texts.join(own, texts["host"].eqNullSafe(own["_host"]) & (texts["path"] == own["_path"]))
-    # Classes are nested in their container. On their pages the text beside them has to change, else they
-    # are an article that several pages show.
-    classes = placed.groupBy("host", "path", "vector", "pages").agg(
+    labels = placed.filter("vector = _vector").select("host", "token")
+    # Other classes are nested in a container with more pages. On their pages the text beside them has to
+    # change, else they are an article that several pages show.
+    classes = placed.filter("vector <> _vector").groupBy("host", "path", "vector", "pages").agg(
         F.collect_list("token").alias("tokens"), F.sum("times").alias("fixed"), F.first("texts").alias("texts"))
     nested = classes.filter("2 * fixed <= texts").select("host", F.explode("tokens").alias("token"))
-    return stored(menus.select("host", "token").unionByName(nested).groupBy("host").agg(
+    return stored(menus.select("host", "token").unionByName(labels).unionByName(nested).groupBy("host").agg(
         F.collect_set("token").alias("template")), "templates")
 
 

@@ -92,8 +92,9 @@ def test_wrappers_named_like_boilerplate_keep_the_main_text(wrapper):
 
 
 def test_templates_of_pages_of_several_kinds(spark):
-    body = "<body><div class=text><p>Story {0} begins.<p>Story {0} ends.{1}</div></body>"
-    pages = [body.format(f"number {i}", "<p>To be continued" if i < 6 else "") for i in range(14)]
+    body = "<body><div class=text><p>Story {0} begins.<p>Story {0} ends.{1}</div>{2}<div class=bottom>Printed from our site</div></body>"
+    extra = "<div class=offer>Only on some pages</div>"
+    pages = [body.format(f"number {i}", "<p>To be continued" if i < 6 else "", extra if i % 2 else "") for i in range(14)]
     pages += [None, "", "<body><p>Moved</body>", *["<body><div class=text><p>A copied page.<p>It stays.</div></body>"] * 6]
     rows = [(i, "https://a.example/", page) for i, page in enumerate(pages)]
     rows += [(100 + i, "https://copies.example/", pages[0]) for i in range(6)]
@@ -102,7 +103,7 @@ def test_templates_of_pages_of_several_kinds(spark):
     assert [found[i] for i in range(14)] == [f"Story number {i} begins.\nStory number {i} ends." for i in range(14)]
     assert [found[i] for i in range(14, 23)] == ["", "", "Moved"] + ["A copied page.\nIt stays."] * 6
     assert {found[i] for i in range(100, 106)} == {
-        "Story number 0 begins.\nStory number 0 ends.\nTo be continued"}
+        "Story number 0 begins.\nStory number 0 ends.\nTo be continued\nPrinted from our site"}
 
 
 def test_archives_round_trip(spark, scratch):
