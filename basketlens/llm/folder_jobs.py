@@ -52,10 +52,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and slot of each document in a global shuffle; shards differ by one row at most."""
-    return shard_shuffle.shard_documents(_table(spark, folder, "documents")).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    """Write all documents in shards by a global shuffle, and return where each lies."""
+    path = work_folder(spark, "shards")
+    shard_shuffle.write_shards(_table(spark, folder, "documents"), path)
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    return spark.read.parquet(path).select(
+        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def embedding_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,12 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.shared import stored
+from basketlens.operators.sequence import number_rows
 
-BINS = 8192
 ROUNDS = 6
 #: The domain exceeds the rows by under a square root of them, so even one step on is rare.
 STEPS = 24
@@ -39,29 +38,29 @@ def permuted(number: Column, rows: int, seed: int = 0) -> Column:
 
 def shard_documents(documents: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text", *,
                     seed: int = 0) -> DataFrame:
-    """One row per document: id, size (UTF-8 bytes of the text and 16), text_crc32, shard and slot.
+    """All rows and columns, with shard and slot; columns of these names are replaced.
 
-    Shards differ by one row at most, and the slots of a shard count from 0 without gaps. Row numbers
-    follow a hash of id and text, whose bins are summed first, so no task orders all rows. Equal rows
-    are numbered as one entry with a count, however many there are. A null text counts as empty.
+    Shards differ by one row at most, and the slots of a shard count from 0 without gaps. Rows are
+    numbered by a hash of id and text, then by their other columns. Only equal rows are interchangeable,
+    and they are dealt to many tasks, however many there are. A null text counts as empty.
     """
+    kept = [c for c in documents.columns if c not in ("shard", "slot")]
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    entry = ["_id", "size", "text_crc32"]
-    counted = stored(
-        documents.select(F.col(id_col).alias("_id"), (F.octet_length(text) + 16).cast("bigint").alias("size"),
-                         F.crc32(text).alias("text_crc32"))
-        .groupBy(*entry).agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_bin", F.pmod(F.xxhash64(*entry), F.lit(BINS))), "shard-entries")
-    totals = counted.groupBy("_bin").agg(F.sum("_n").alias("_rows"))
-    earlier = Window.orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stored(totals.select("_bin", "_rows", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset")),
-                     "shard-offsets")
-    rows = offsets.agg(F.coalesce(F.sum("_rows"), F.lit(0))).first()[0]
-    within = Window.partitionBy("_bin").orderBy(*entry).rowsBetween(Window.unboundedPreceding, -1)
-    first = F.col("_offset") + F.coalesce(F.sum("_n").over(within), F.lit(0))
-    numbered = (counted.join(F.broadcast(offsets.drop("_rows")), "_bin")  # BINS rows at most
-                .select(*entry, first.alias("_first"), "_n")
-                .select(*entry, F.explode(F.sequence("_first", F.expr("_first + _n - 1"))).alias("_number")))
-    place = numbered.withColumn("_place", permuted(F.col("_number"), rows, seed))
-    return place.select(F.col("_id").alias(id_col), "size", "text_crc32", F.pmod("_place", F.lit(shards)).cast("int").alias("shard"),
+    keys = {"_hash": F.xxhash64(id_col, text), "_id": F.col(id_col), "_crc": F.crc32(text), "_all": F.xxhash64(*kept),
+            "_row": F.monotonically_increasing_id()}
+    numbered = number_rows(documents.select(*kept).withColumns(keys), [*keys], "_number")
+    place = numbered.withColumn("_place", permuted(F.col("_number") - 1, numbered.count(), seed))
+    return place.select(*kept, F.pmod("_place", F.lit(shards)).cast("int").alias("shard"),
                         F.floor(F.col("_place") / shards).cast("bigint").alias("slot"))
+
+
+def write_shards(documents: DataFrame, path: str, shards: int = 40, id_col: str = "doc_id", text_col: str = "text", *,
+                 seed: int = 0) -> None:
+    """Write the shuffled documents as Parquet, a folder for each shard; fails if the path exists.
+
+    Rows are sorted by slot within a file, and a shard's files follow each other in order of their names.
+    """
+    n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = shard_documents(documents, shards, id_col, text_col, seed=seed)
+    (placed.repartitionByRange(n, "shard", "slot").sortWithinPartitions("shard", "slot")
+     .write.partitionBy("shard").parquet(path))

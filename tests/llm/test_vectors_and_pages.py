@@ -1,5 +1,6 @@
 """Embeddings, web pages, archives and shards against brute-force versions, on small made-up rows."""
 
+import glob
 import gzip
 import math
 import random
@@ -61,6 +62,18 @@ def test_shards(spark):
     assert shard_shuffle.shard_documents(table.limit(0)).count() == 0
 
 
+def test_shards_are_written_with_all_columns(spark, scratch):
+    rows = [(i % 90, f"text {i}", i) for i in range(100)] + [(7, "same", 7)] * 30 + [(None, None, None)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, extra int")
+    shard_shuffle.write_shards(table, f"{scratch}/shards", 4)
+    found = spark.read.parquet(f"{scratch}/shards")
+    assert sorted(map(str, found.select(*table.columns).collect())) == sorted(map(str, table.collect()))
+    for shard in range(4):
+        files = sorted(glob.glob(f"{scratch}/shards/shard={shard}/*.parquet"))
+        slots = [r.slot for f in files for r in spark.read.parquet(f).collect()]
+        assert slots == list(range(len(slots))) and len(slots) in (32, 33)
+
+
 @pytest.mark.parametrize("rows", [1, 2, 3, 10, 97, 1000])
 def test_permutation(spark, rows):
     places = spark.range(rows).select(shard_shuffle.permuted(F.col("id"), rows).alias("p")).collect()
