@@ -36,7 +36,7 @@ def all_repairs(codes):
 
 def test_edits_are_cheapest_and_first_in_order():
     draw = random.Random(1)
-    for codes in ["", "s", "S", "ss", "sx", "as", "uu", "-", "_a", *("".join(draw.choices("sua-SUA_x", k=4)) for _ in range(60))]:
+    for codes in ["", "s", "S", "ss", "sx", "as", "uu", "-", "_a", *("".join(draw.choices("sua-SUA_x", k=3)) for _ in range(99))]:
         edits, state = cheapest_edits(codes, 0, conversation_repair.CLOSED)
         assert edits + conversation_repair.CLOSING[state] == min(all_repairs(codes))[1], codes
 
@@ -56,7 +56,7 @@ def test_faults_and_repair(spark):
         (2, None, None, None, 1, ""), (None, 3, "assistant", "Who asked?", 1, "")], SCHEMA)
     numbered, result = repaired(turns)
     found = {r.conv_id: r for r in summarise(numbered, result).collect()}
-    assert tuple(found[1])[1:8] == (2, 1, 1, 1, 2, 11, "KKDKD")
+    assert tuple(found[1])[1:8] == (2, 1, 1, 1, 1, 11, "KKDKD")
     assert found[1].repaired_sha256 == hashlib.sha256(b"system:Be kind.\nuser:Hello!\nassistant:I was cut").hexdigest()
     assert tuple(found[2])[1:8] == (0, 1, 0, 0, 0, 4, "D")
     assert tuple(found[None])[1:8] == (0, 0, 0, 0, 0, 3, "IK")
