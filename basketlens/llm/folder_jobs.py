@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm import (fingerprint_dedup, lattice_dedup, line_cleaning, neighbour_vote, piece_encoding,
-                            shard_shuffle, source_mixing, template_extract, token_tables)
+                            repeated_passages, shard_shuffle, source_mixing, template_extract, token_tables)
 from basketlens.llm.shared import stored
 from basketlens.session import work_folder
 
@@ -79,3 +79,10 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page and its length."""
     return template_extract.extract_main_text(_table(spark, folder, "pages")).withColumn(
         "n_chars", F.length("text").cast("bigint"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document also stand in an earlier one, and a digest of the others."""
+    found = repeated_passages.find_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed",
+                        F.coalesce(F.sha2("kept_text", 256), F.col("words_sha256")).alias("kept_sha256"))
