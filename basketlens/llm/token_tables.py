@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-ROWS_OUT = 500
+ROWS_OUT = 1000
 #: Words that a worker remembers, and as many parts of words; those seen first stay, as they are the frequent ones.
 REMEMBERED = 350_000
 AT_ONCE = 4000  # words or texts given to the library together
@@ -38,20 +38,23 @@ class WordCodec:
 
     A byte-level tokenizer never joins a space, or what follows it, to a character before the space.
     Only within a run of white space does the rest of the run matter, so a text with such a run
-    before a space is encoded as a whole. New words in Latin letters are split here, and only their
-    parts given to the tokenizer's model, which takes a third of the time. Others are left to the
-    whole tokenizer, as it may know other letters than this Python does.
+    before a space is encoded as a whole, as is one with a token that the tokenizer finds before it
+    splits. New words in Latin letters are split here, and only their parts given to the tokenizer's
+    model, which takes a third of the time. Others are left to the whole tokenizer, as it may know
+    other letters than this Python does.
     """
 
     def __init__(self, tokenizer: str, end_id: int | None):
-        split = json.loads(tokenizer)["pre_tokenizer"] or {}
+        about = json.loads(tokenizer)
+        split = about["pre_tokenizer"] or {}
         if split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True):
             raise ValueError("not a byte-level tokenizer that splits texts by itself")
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.added = [token["content"] for token in about["added_tokens"]]  # found anywhere in a text, before it is split
         self.end = b"" if end_id is None else np.array([end_id], np.int32).tobytes()
         self.words: dict[str, bytes | None] = {}  # ids of each word with a space before it
         self.parts: dict[str, bytes] = {}
+        self.stops = {stop: self._part(stop) for stop in ".,"}
 
     def _whole(self, texts: list[str]) -> Iterator[bytes]:
         for start in range(0, len(texts), AT_ONCE):
@@ -71,10 +74,19 @@ class WordCodec:
 
     def _words(self, words: list[str]) -> list[bytes | None]:
         """The ids of each word, or None if what follows it matters."""
-        other = [w for w in words if w and max(w) >= "\u0250"]
+        other = [w for w in words if not w.isascii() and max(w) >= "\u0250"]
         known = dict(zip(other, self._whole(other), strict=True))
-        return [None if w[-1:].isspace() else known[w] if w in known else b"".join(map(self._part, _SPLIT.findall(w)))
-                for w in words]
+        out, known_part = [], self.parts.get
+        for w in words:
+            if w in known:
+                out.append(None if w[-1:].isspace() else known[w])
+            elif w[1:].isalpha() and (w[0] == " " or w[0].isalpha()):  # most words, with a full stop or comma or without
+                out.append(known_part(w) or self._part(w))
+            elif w[-1:] in self.stops and w[1:-1].isalpha() and (w[0] == " " or w[0].isalpha()):
+                out.append((known_part(w[:-1]) or self._part(w[:-1])) + self.stops[w[-1]])
+            else:
+                out.append(None if w[-1:].isspace() else b"".join(map(self._part, _SPLIT.findall(w))))
+        return out
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, with the end id."""
@@ -85,6 +97,8 @@ class WordCodec:
         out = []
         for text, start, words in zip(texts, first, split, strict=True):
             parts = [start, *map(self.words.__getitem__, words)]
+            if any(token in text for token in self.added):
+                parts.append(None)
             out.append(np.frombuffer((next(self._whole([text])) if None in parts else b"".join(parts)) + self.end, np.int32))
         if len(self.words) > REMEMBERED:
             for word in new:

@@ -129,7 +129,6 @@ def test_codecs_equal_their_libraries_on_known_and_new_texts():
     with open(os.path.join(folder, "byte_bpe_50k.json")) as file:
         words = token_tables.WordCodec(file.read(), None)
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     draw = random.Random(9)
     parts = ["a", "The", "don't", "'s", "x.y", "...", "\n", "\t", " ", "  ", "\r\n", "\x1c", "\x85", "\xa0", "é", "中", "😀", "ß,", "ɐ", "Ա",
              "$", "12", "²", "_", "▁", "</s>", "<0x0A>", ").", "http://", "\0"]
@@ -160,7 +159,6 @@ def test_a_wrong_cut_inside_a_word_is_noticed():
 def test_token_tables_round_trip(spark, documents, scratch, encoding):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     token_tables.write_tokens(documents, f"{scratch}/tokens", encoding=encoding)
     read = token_tables.read_tokens(spark, f"{scratch}/tokens")
     want = [(r[0], [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0]) for r in rows()]
