@@ -53,10 +53,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents in shards by a global shuffle, and return where each lies."""
-    path = work_folder(spark, "shards")
-    shard_shuffle.write_shards(_table(spark, folder, "documents"), path)
+    written = shard_shuffle.write_shards(_table(spark, folder, "documents"), work_folder(spark, "shards"))
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return spark.read.parquet(path).select(
+    return written.select(
         "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.llm.shared import stored
 from basketlens.operators.sequence import number_rows
 
 ROUNDS = 6
@@ -49,18 +51,45 @@ def shard_documents(documents: DataFrame, shards: int = 40, id_col: str = "doc_i
     keys = {"_hash": F.xxhash64(id_col, text), "_id": F.col(id_col), "_crc": F.crc32(text), "_all": F.xxhash64(*kept),
             "_row": F.monotonically_increasing_id()}
     numbered = number_rows(documents.select(*kept).withColumns(keys), [*keys], "_number")
-    place = numbered.withColumn("_place", permuted(F.col("_number") - 1, numbered.count(), seed))
-    return place.select(*kept, F.pmod("_place", F.lit(shards)).cast("int").alias("shard"),
-                        F.floor(F.col("_place") / shards).cast("bigint").alias("slot"))
+    return _placed(numbered, F.col("_number") - 1, numbered.count(), shards, seed).select(*kept, "shard", "slot")
+
+
+def _placed(rows: DataFrame, number: Column, total: int, shards: int, seed: int) -> DataFrame:
+    """Add shard and slot, given each row's number from 0 on."""
+    return rows.withColumn("_place", permuted(number, total, seed)).select(
+        *rows.columns, F.pmod("_place", F.lit(shards)).cast("int").alias("shard"),
+        F.floor(F.col("_place") / shards).cast("bigint").alias("slot"))
+
+
+def _file_places(documents: DataFrame) -> DataFrame | None:
+    """The rows of a table read from Parquet, numbered from 0 by file name and place; null for other frames.
+
+    The number of rows in each file is known from its footer, so no text is read for it.
+    """
+    try:
+        rows = documents.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return None
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = stored(rows.groupBy("_file").agg(F.count("*").alias("_rows")).select(
+        "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")), "file-starts")
+    return rows.join(files, "_file").withColumn("_number", F.col("_before") + F.col("_row")).drop("_file", "_row", "_before")
 
 
 def write_shards(documents: DataFrame, path: str, shards: int = 40, id_col: str = "doc_id", text_col: str = "text", *,
-                 seed: int = 0) -> None:
-    """Write the shuffled documents as Parquet, a folder for each shard; fails if the path exists.
+                 seed: int = 0) -> DataFrame:
+    """Write the shuffled documents as Parquet, a folder for each shard, and return them as written.
 
-    Rows are sorted by slot within a file, and a shard's files follow each other in order of their names.
+    Fails if the path exists. Rows of a Parquet table are numbered as they lie in its files, so that each
+    moves only once; those of other frames as in shard_documents(). Rows are sorted by slot within a
+    file, and a shard's files follow each other in order of their names.
     """
-    n = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = shard_documents(documents, shards, id_col, text_col, seed=seed)
-    (placed.repartitionByRange(n, "shard", "slot").sortWithinPartitions("shard", "slot")
-     .write.partitionBy("shard").parquet(path))
+    spark = documents.sparkSession
+    tasks, total = int(spark.conf.get("spark.sql.shuffle.partitions")), documents.count()
+    numbered = _file_places(documents.select(*[c for c in documents.columns if c not in ("shard", "slot")]))
+    placed = (shard_documents(documents, shards, id_col, text_col, seed=seed) if numbered is None else
+              _placed(numbered, F.col("_number"), total, shards, seed).drop("_number"))
+    before = F.col("shard") * F.lit(total // shards) + F.least("shard", F.lit(total % shards)) + F.col("slot")
+    task = F.floor(before * tasks / max(total, 1)).cast("int")
+    placed.repartitionById(tasks, task).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return spark.read.schema(placed.schema).parquet(path)

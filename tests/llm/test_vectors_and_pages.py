@@ -74,6 +74,19 @@ def test_shards_are_written_with_all_columns(spark, scratch):
         assert slots == list(range(len(slots))) and len(slots) in (32, 33)
 
 
+@pytest.mark.parametrize("rows", [0, 1, 300])
+def test_shards_of_a_stored_table(spark, scratch, rows):
+    table = spark.createDataFrame([(i % 90, f"text {i % 7}", "x") for i in range(rows)], "doc_id int, text string, shard string")
+    table.repartition(5).write.parquet(f"{scratch}/table")
+    found = shard_shuffle.write_shards(spark.read.parquet(f"{scratch}/table"), f"{scratch}/shards", 7).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == sorted((r.doc_id, r.text) for r in table.collect())
+    assert sorted((r.shard, r.slot) for r in found) == [(s, p) for s in range(7) for p in range(rows) if p * 7 + s < rows]
+    for shard in {r.shard for r in found}:
+        files = sorted(glob.glob(f"{scratch}/shards/shard={shard}/*.parquet"))
+        slots = [r.slot for f in files for r in spark.read.parquet(f).collect()]
+        assert slots == list(range(len(slots)))
+
+
 @pytest.mark.parametrize("rows", [1, 2, 3, 10, 97, 1000])
 def test_permutation(spark, rows):
     places = spark.range(rows).select(shard_shuffle.permuted(F.col("id"), rows).alias("p")).collect()
