@@ -76,3 +76,8 @@ def canonical_channel(channel: str | Column, channels: Sequence[str] = CHANNELS)
     return (F.when(_col(channel).isNull(), F.lit("unknown"))
             .when(cleaned.isin(*channels), cleaned)
             .otherwise(F.lit("other")))
+
+
+def trimmed_channel(channel: str = "channel") -> Column:
+    """canonical_channel() after white space of any kind is taken from both ends."""
+    return canonical_channel(F.regexp_replace(channel, r"(?U)^\s+|\s+$", ""))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.functions.categories import trimmed_channel
 from basketlens.functions.calendar import month_start, week_start
 from basketlens.functions.measures import aov, exact_money_sum, money_sum, ratio
 from basketlens.operators.common import delivered_orders
@@ -304,3 +305,42 @@ SELECT CAST(floor(total_amount / 10) * 10 AS BIGINT) AS band_start, count(*) AS
        CAST(sum(total_amount) AS DOUBLE) AS revenue
 FROM shop_orders WHERE status = 'delivered' GROUP BY 1 ORDER BY 1 NULLS LAST
 """
+
+
+def sales_cube(orders: DataFrame, sessions: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivered orders, buyers and revenue per month, channel and state, with all subtotals.
+
+    A totalled month is NULL, a totalled channel or state 'all'. Orders are first added up per customer,
+    and only those sums are copied for the subtotals, each of which counts its customers anew.
+    """
+    sold = (delivered_orders(orders.dropDuplicates(["order_id"])).where(F.col("order_date").isNotNull())
+            .groupBy("session_id", "customer_id", month_start("order_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"), exact_money_sum().alias("amount")))
+    trimmed = F.regexp_replace("state", r"(?U)^\s+|\s+$", "")
+    state = F.when(F.col("state").isNull(), "unknown").when(trimmed.rlike("^[A-Za-z]{2}$"), F.upper(trimmed)).otherwise("other")
+    visits = sessions.dropDuplicates(["session_id"]).select("session_id", trimmed_channel().alias("channel"))
+    homes = customers.select("customer_id", state.alias("state"))
+    unknown = lambda c: F.coalesce(c, F.lit("unknown")).alias(c)
+    cells = (sold.join(visits, "session_id", "left").join(homes, "customer_id", "left")
+             .groupBy("month", unknown("channel"), unknown("state"), "customer_id")
+             .agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount")))
+    total = lambda c: F.when(F.grouping(c) == 1, "all").otherwise(F.col(c)).alias(f"_{c}")
+    return cells.cube("month", "channel", "state").agg(
+        total("channel"), total("state"), F.sum("orders").alias("orders"), F.count_distinct("customer_id").alias("customers"),
+        F.sum("amount").cast("double").alias("revenue")).where("orders IS NOT NULL").select(
+        "month", F.col("_channel").alias("channel"), F.col("_state").alias("state"), "orders", "customers", "revenue")
+
+
+SALES_CUBE_SQL = r"""
+WITH s AS (SELECT DISTINCT session_id, regexp_replace(lower(channel), '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS c, channel FROM sessions),
+k AS (SELECT customer_id, state, regexp_replace(state, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g') AS t FROM customers),
+o AS (SELECT date_trunc('month', order_date)::DATE AS m, o.customer_id, total_amount,
+        CASE WHEN s.channel IS NULL THEN 'unknown'
+             WHEN c IN ('organic', 'paid_search', 'paid_social', 'referral', 'email') THEN c ELSE 'other' END AS ch,
+        CASE WHEN k.state IS NULL THEN 'unknown' WHEN regexp_full_match(t, '[A-Za-z]{2}') THEN upper(t) ELSE 'other' END AS st
+      FROM (SELECT DISTINCT * FROM shop_orders) o LEFT JOIN s USING (session_id) LEFT JOIN k ON k.customer_id = o.customer_id
+      WHERE status = 'delivered' AND order_date IS NOT NULL)
+SELECT m AS month, CASE WHEN grouping(ch) = 1 THEN 'all' ELSE ch END AS channel, CASE WHEN grouping(st) = 1 THEN 'all' ELSE st END AS state,
+       count(*) AS orders, count(DISTINCT customer_id) AS customers, CAST(sum(total_amount) AS DOUBLE) AS revenue
+FROM o GROUP BY CUBE (m, ch, st) HAVING count(*) > 0
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.calendar import month_start
@@ -95,3 +95,32 @@ SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS order
          / count(*) AS other_rate
 FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
 """
+
+
+def refund_rate_movement(orders: DataFrame) -> DataFrame:
+    """Refund and cancel rates per order month and delivery bucket, with those of the calendar month before.
+
+    The former rates are NULL where the bucket had no orders in that month, also if it had some earlier.
+    """
+    dated = orders.dropDuplicates(["order_id"]).where(F.col("order_date").isNotNull() & F.col("delivered_date").isNotNull())
+    n = F.count(F.lit(1))
+    rates = dated.groupBy(month_start("order_date").alias("month"),
+                          delivery_bucket(F.datediff("delivered_date", "order_date")).alias("delivery_bucket")).agg(
+        n.alias("orders"), ratio(F.count_if(F.col("status") == "refunded"), n).alias("refund_rate"),
+        ratio(F.count_if(F.col("status") == "canceled"), n).alias("cancel_rate"))
+    months = Window.partitionBy("delivery_bucket").orderBy("month")  # one row per month
+    follows = F.add_months(F.lag("month").over(months), 1) == F.col("month")
+    return rates.select("*", *[F.when(follows, F.lag(c).over(months)).alias(f"previous_{c}") for c in ("refund_rate", "cancel_rate")])
+
+
+REFUND_RATE_MOVEMENT_SQL = """
+WITH b AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, status,
+         CASE WHEN delivered_date - order_date <= 3 THEN '0-3 days' WHEN delivered_date - order_date <= 6 THEN '4-6 days'
+              WHEN delivered_date - order_date <= 10 THEN '7-10 days' ELSE '11+ days' END AS delivery_bucket
+  FROM (SELECT DISTINCT * FROM shop_orders) WHERE order_date IS NOT NULL AND delivered_date IS NOT NULL),
+r AS (SELECT month, delivery_bucket, count(*) AS orders, count(*) FILTER (WHERE status = 'refunded') / count(*) AS refund_rate,
+             count(*) FILTER (WHERE status = 'canceled') / count(*) AS cancel_rate FROM b GROUP BY ALL)
+SELECT r.*, p.refund_rate AS previous_refund_rate, p.cancel_rate AS previous_cancel_rate
+FROM r LEFT JOIN r p ON p.delivery_bucket = r.delivery_bucket AND p.month = r.month - INTERVAL 1 MONTH
+"""

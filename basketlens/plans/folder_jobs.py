@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import (customers as cust, findings, funnel, quality, retention, revenue,
                                   shipping)
-from basketlens.operators import derivations
+from basketlens.operators import derivations, order_feed, visits
 from basketlens.sources.shop_tables import read_shop_table, read_shop_tables
 
 
@@ -357,3 +357,38 @@ def order_value_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def funnel_drop_off_by_channel(spark: SparkSession, root: str) -> DataFrame:
     return funnel.funnel_drop_off_by_channel(_t(spark, root, "sessions"), _t(spark, root, "funnel_events"))
+
+
+# Order change feed
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return order_feed.revenue_restatements(_t(spark, root, "order_changes"))
+
+
+def order_feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return order_feed.order_feed_reconciliation(_t(spark, root, "shop_orders"), _t(spark, root, "order_changes"))
+
+
+# Visits
+def rolling_active_customers(spark: SparkSession, root: str) -> DataFrame:
+    return visits.rolling_active_customers(_t(spark, root, "sessions"))
+
+
+def match_orders_to_visits(spark: SparkSession, root: str) -> DataFrame:
+    return visits.match_orders_to_visits(_t(spark, root, "shop_orders"), _t(spark, root, "sessions"))
+
+
+def rebuilt_visits(spark: SparkSession, root: str) -> DataFrame:
+    return visits.rebuilt_visits(_t(spark, root, "funnel_events"), _t(spark, root, "sessions"))
+
+
+def refund_rate_movement(spark: SparkSession, root: str) -> DataFrame:
+    return shipping.refund_rate_movement(_t(spark, root, "shop_orders"))
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.sales_cube(_t(spark, root, "shop_orders"), _t(spark, root, "sessions"), _t(spark, root, "customers"))
+
+
+def recommended_actions(spark: SparkSession, root: str) -> DataFrame:
+    return findings.recommended_actions(_t(spark, root, "sessions"), _t(spark, root, "funnel_events"),
+                                        shipping_speed_impact(spark, root))

@@ -6,9 +6,10 @@ its report read back from what it wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from basketlens.plans import maintenance, report
-from basketlens.schemas import FUNNEL_EVENTS, SHOP_ORDERS
+from basketlens.plans import maintenance, order_store, report
+from basketlens.schemas import FUNNEL_EVENTS, ORDER_CHANGES, SHOP_ORDERS
 from basketlens.session import work_folder
 from basketlens.sources import saved_queries, storage
 from basketlens.sources.shop_tables import read_shop_table, read_shop_tables
@@ -98,3 +99,19 @@ def streaming_windowed_funnel_watermark(spark: SparkSession, root: str) -> DataF
     out = work_folder(spark, "stream-windows")
     stream.start_windowed_funnel(_events_stream(spark, root), out).wait()
     return stream.windowed_funnel_result(spark, out)
+
+
+def order_history(spark: SparkSession, root: str, nights: int = 3) -> DataFrame:
+    """Store the order history: first all loads but the last nights at once, then each night's load."""
+    changes, out = read_shop_table(spark, root, "order_changes"), work_folder(spark, "order-history")
+    last = [r.loaded_at for r in changes.select("loaded_at").distinct().orderBy(F.desc("loaded_at")).limit(nights).collect()]
+    order_store.apply_changes(spark, changes.where(~F.col("loaded_at").isin(last)) if last else changes, out)
+    for night in reversed(last):
+        order_store.apply_changes(spark, changes.where(F.col("loaded_at") == night), out)
+    return order_store.order_history(spark, out)
+
+
+def streaming_order_status(spark: SparkSession, root: str) -> DataFrame:
+    out = work_folder(spark, "stream-status")
+    stream.start_order_status(stream.read_stream(spark, root, ORDER_CHANGES, "order_changes.parquet"), out).wait()
+    return stream.order_status_result(spark, out)

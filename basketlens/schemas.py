@@ -1,4 +1,4 @@
-"""Declared schemas of the four raw shop tables and the checks that enforce them."""
+"""Declared schemas of the raw shop tables, the order change feed and the checks that enforce them."""
 
 from __future__ import annotations
 
@@ -41,6 +41,20 @@ SHOP_ORDERS = T.StructType([
     T.StructField("delivered_date", T.DateType()),
 ])
 
+ORDER_CHANGES = T.StructType([
+    T.StructField("change_id", T.LongType(), False),
+    T.StructField("order_id", T.LongType()),
+    T.StructField("change_type", T.StringType()),
+    T.StructField("changed_at", T.TimestampType()),
+    T.StructField("loaded_at", T.TimestampType(), False),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("session_id", T.LongType()),
+    T.StructField("order_date", T.DateType()),
+    T.StructField("total_amount", MONEY),
+    T.StructField("status", T.StringType()),
+    T.StructField("delivered_date", T.DateType()),
+])
+
 SHOP_TABLES: dict[str, T.StructType] = {
     "customers": CUSTOMERS,
     "sessions": SESSIONS,
@@ -48,6 +62,9 @@ SHOP_TABLES: dict[str, T.StructType] = {
     "shop_orders": SHOP_ORDERS,
 }
 
+# Change feeds, which bring the history of a shop table.
+FEED_TABLES: dict[str, T.StructType] = {"order_changes": ORDER_CHANGES}
+
 # The first column of each shop table is its entity key.
 TABLE_KEYS = {name: schema.fields[0].name for name, schema in SHOP_TABLES.items()}
 

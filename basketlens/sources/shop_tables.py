@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketlens.schemas import SHOP_TABLES, conform
+from basketlens.schemas import FEED_TABLES, SHOP_TABLES, conform
 
 
 def table_path(root: str, name: str) -> str:
@@ -13,11 +13,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_shop_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one shop table, failing if a declared column is missing or mistyped."""
-    if name not in SHOP_TABLES:
+    """Read one shop table or feed, failing if a declared column is missing or mistyped."""
+    known = SHOP_TABLES | FEED_TABLES
+    if name not in known:
         raise KeyError(f"unknown shop table {name!r}")
     df = spark.read.parquet(table_path(root, name))
-    return conform(df, SHOP_TABLES[name], name)
+    return conform(df, known[name], name)
 
 
 def read_shop_tables(spark: SparkSession, root: str,

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-SHOP_TABLES = ("customers", "sessions", "funnel_events", "shop_orders")
+SHOP_TABLES = ("customers", "sessions", "funnel_events", "shop_orders", "order_changes")
 
 
 def duck(root: str):
