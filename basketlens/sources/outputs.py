@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 
 def _spark_written(name: str) -> bool:
@@ -70,9 +70,23 @@ def replace_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     writer.parquet(path)
 
 
+#: How NULL is written in CSV of one column, where an empty line would be no row at all.
+LONE_NULL = "\\N"
+#: Text is kept as it is: untrimmed, quotes doubled, backslashes plain, line breaks within quotes.
+CSV_FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def replace_csv(df: DataFrame, path: str) -> None:
-    """Write df as CSV with a header row at path, replacing an earlier Spark output there."""
+    """Write df as CSV with a header row at path, replacing an earlier Spark output there.
+
+    NULL is an empty field and empty text a pair of quotes. In a single column NULL is LONE_NULL, and
+    text that looks like it gets one more backslash.
+    """
     check_replaceable(df.sparkSession, path)
-    writer = df.write.mode("overwrite").option("header", True)
-    # Spark trims text in CSV unless told otherwise, which would merge keys such as "view" and "view ".
-    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    writer = df.write.mode("overwrite").options(**CSV_FORMAT)
+    if len(df.columns) == 1:
+        kind, name = df.dtypes[0][1], df.columns[0]
+        if kind == "string":
+            df = df.select(F.regexp_replace(F.col(f"`{name}`"), r"^(\\+N)$", r"\\$1").alias(name))
+        writer = df.write.mode("overwrite").options(**CSV_FORMAT, nullValue=LONE_NULL)
+    writer.csv(path)
