@@ -31,19 +31,25 @@ MAX_LINK_SHARE = 0.6
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|svg|iframe)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^\"'>]|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>"
+    # A tag or quote that isn't closed runs to the end of the page.
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^\"'>]++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)"
     r"|(?P<text>[^<]+|<)", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike "
               "strong sub sup time tt u var wbr".split())
 _CONTAINERS = set("article aside body dialog div dl fieldset footer form header main menu nav ol section select table "
                   "ul button".split())
+#: Elements that are containers only if named like boilerplate, and the start tags that end them; p ends at any block.
+_BRIEF = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, **dict.fromkeys(("td", "th"), {"td", "th", "tr", "tbody"}),
+          "tr": {"tr", "tbody"}, **dict.fromkeys(("h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "figure", "center"), set())}
 _BOILERPLATE_TAGS = set("aside button dialog footer menu nav select".split())
 _BOILERPLATE_NAMES = set(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disclaimer footer login menu modal nav navbar navigation newsletter notice pagination "
     "popup promo promotion related reply replies respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
+#: Names that begin with one of these are never those of the main text, however long it is.
+_NEVER_MAIN = set("ad ads advert advertisement advertising comment comments reply replies respond sponsor sponsored".split())
 
 
 @dataclass
@@ -53,6 +59,8 @@ class _Container:
     parent: _Container | None = None
     named: bool = False  # its name or form tag tells of boilerplate
     skipped: bool = False
+    never_main: bool = False
+    in_main: bool = False
     unlinked: int = 0  # characters outside links, in it and in all it holds
     holds_main: bool = False
     chars: int = 0
@@ -67,28 +75,37 @@ def _hash(*parts: object) -> int:
 def _skip_boilerplate(boxes: list[_Container]) -> None:
     """Skip containers named like boilerplate, but not those around the main part of the page.
 
-    That part is a main element, the longest article, or whatever holds most of the unlinked text.
+    That part is a main element or the longest article. A page with neither has it in whatever holds
+    most of the unlinked text, but for adverts and readers' comments.
     """
     for box in reversed(boxes):  # what a container holds comes after it
         box.unlinked += max(0, box.chars - box.link_chars)
         if box.parent and not box.skipped:
             box.parent.unlinked += box.unlinked
-    articles = [b for b in boxes if b.tag == "article" and not b.named and not b.skipped]
+    articles = [b for b in boxes if b.tag == "article" and not (b.named or b.skipped or b.never_main)]
     main = [b for b in boxes if b.tag == "main" and not b.skipped] + sorted(articles, key=lambda b: -b.unlinked)[:1]
+    possible = [b for b in boxes if not (b.named or b.skipped or b.never_main)]  # the page itself is one
+    for box in main or [max(possible, key=lambda b: b.chars - b.link_chars)]:
+        box.in_main = True
     for box in main:
         while box and not box.holds_main:
             box.holds_main = True
             box = box.parent
     for box in boxes[1:]:
-        by_name = box.named and not box.holds_main and 2 * box.unlinked <= boxes[0].unlinked
+        longest = not main and not box.never_main and 2 * box.unlinked > boxes[0].unlinked
+        by_name = box.named and not box.holds_main and not longest
         box.skipped = box.skipped or box.parent.skipped or by_name
+        box.in_main = box.in_main or box.parent.in_main
 
 
 def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[list[str], list[_Container]]:
-    """The blocks of main text in page order, and all containers; tokens in ``template`` are left out."""
+    """The blocks of main text in page order, and all containers; tokens in ``template`` are left out.
+
+    Headings within the main part stay, as sections of many articles have the same ones.
+    """
     root = _Container("", 0)
     stack, seen, blocks, parts = [root], [root], [], []
-    links = 0
+    links, heading = 0, False
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -98,8 +115,7 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[list[s
             token = _hash(top.path, text)
             top.texts.append(token)
             top.chars += len(text)
-            if token not in template:
-                blocks.append((top, text))
+            blocks.append((top, text, heading, token))
 
     for match in _TOKEN.finditer(page):
         if match["text"]:
@@ -117,23 +133,33 @@ def read_page(page: str, template: frozenset[int] = frozenset()) -> tuple[list[s
                 parts.append(" ")
             continue
         end_block()
-        if tag not in _CONTAINERS:
+        heading = not match["close"] and len(tag) == 2 and tag[0] == "h" and tag[1].isdigit()
+        if not match["close"] and stack[-1].tag in _BRIEF:
+            ends = _BRIEF[stack[-1].tag]
+            if ends is None or tag in ends:
+                stack.pop()
+        names, brief = "", tag in _BRIEF
+        if not match["close"] and (brief or tag in _CONTAINERS):
+            names = " ".join("".join(n) for n in _NAMES.findall(match["rest"])).lower()
+        named = tag == "form" or tag != "body" and not _BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+        if tag not in _CONTAINERS and not (brief and (named or match["close"])):
             continue
         if match["close"]:
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            del stack[at or len(stack):]
+            if not brief or at == len(stack) - 1:
+                del stack[at or len(stack):]
             continue
-        names = " ".join("".join(n) for n in _NAMES.findall(match["rest"])).lower()
         path = _hash(stack[-1].path, tag, re.sub(r"\d+", "", names))
         page_header = tag == "header" and not any(c.tag in ("article", "main") for c in stack)
-        named = tag == "form" or tag != "body" and not _BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
-        stack.append(_Container(tag, path, stack[-1], named, tag in _BOILERPLATE_TAGS or page_header))
+        never = stack[-1].never_main or named and any(re.split(r"[^a-z]+", n)[0] in _NEVER_MAIN for n in names.split())
+        stack.append(_Container(tag, path, stack[-1], named, tag in _BOILERPLATE_TAGS or page_header, never))
         seen.append(stack[-1])
     end_block()
     _skip_boilerplate(seen)
     for box in seen[1:]:
         box.skipped = box.skipped or box.parent.skipped or box.path in template
-    return [text for box, text in blocks if not box.skipped], seen
+    return [text for box, text, heading, token in blocks
+            if not box.skipped and (token not in template or heading and box.in_main)], seen
 
 
 def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +220,8 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """One row per page: id, url and text: the blocks of the main text joined by line feeds.
 
     Character references are decoded and white space inside a block is one space. A null page has an
-    empty text. Pages without a host in their url share one template. Other columns are ignored.
+    empty text, and repeated rows have a row each. Pages are read whole, in time that grows with their length.
+    Pages without a host in their url share one template. Other columns are ignored.
     """
     host = F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col(id_col).alias("key"), F.col(url_col).alias("url"), F.coalesce(host, F.lit("")).alias("host"),

@@ -4,6 +4,7 @@ import glob
 import gzip
 import math
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,40 @@ def test_wrappers_named_like_boilerplate_keep_the_main_text(wrapper):
     assert blocks == ["The first of two long paragraphs.", "And the second one."]
 
 
+def main_text(page):
+    return template_extract.read_page(page)[0]
+
+
+def test_long_comments_under_a_short_article_are_left_out():
+    comments = "<div class='comments-area'><article class=comment>" + "<p>I agree with all of this." * 20 + "</article></div>"
+    assert main_text(f"<body><article><h1>Short</h1><p>Two words.</article>{comments}") == ["Short", "Two words."]
+    assert main_text(f"<body><div class=text><p>Two words.</div>{comments}") == ["Two words."]
+
+
+@pytest.mark.parametrize("part", ["<p class=advert>Buy!", "<p class='advert'>Buy!</p>", "<ul><li class=comment>No!<li>One item</ul>",
+                                  "<table><tr><td class=sidebar>Links</td><td>One item</table>", "<h2 class=newsletter>Sign up</h2>"])
+def test_small_named_parts(part):
+    item = ["One item"] if "One item" in part else []
+    assert main_text(f"<body><article><p>Before.{part}<p>After.</article>") == ["Before.", *item, "After."]
+
+
+@pytest.mark.parametrize("pages", [6, 8])
+def test_headings_that_many_articles_share(spark, pages):
+    heading = "<h2>Ingredients</h2>"
+    page = "<body><nav>Home</nav><article><h1>Dish {0}</h1>{1}<p>Take {0} eggs.</article><div>All rights reserved</div>"
+    rows = [(i, "https://a.example/", page.format(i, heading if i < pages else "")) for i in range(8)]
+    found = template_extract.extract_main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {
+        i: f"Dish {i}\n" + "Ingredients\n" * (i < pages) + f"Take {i} eggs." for i in range(8)}
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a href='", '<p class="x', "<!", "</", "<", "<!--", "<script>"])
+def test_malformed_pages_take_no_longer(broken):
+    start = time.process_time()
+    assert main_text("<p>Fine." + broken * (1_000_000 // len(broken)))[0].startswith("Fine.")
+    assert time.process_time() - start < 5
+
+
 def test_templates_of_pages_of_several_kinds(spark):
     body = "<body><div class=text><p>Story {0} begins.<p>Story {0} ends.{1}</div>{2}<div class=bottom>Printed from our site</div></body>"
     extra = "<div class=offer>Only on some pages</div>"
