@@ -49,11 +49,14 @@ def _few_words(line: Column) -> Column:
 def _failed(line: Column) -> Column:
     """Whether a line fails the punctuation, the navigation or the boilerplate rule."""
     size = F.length(line)
-    # Decoration instead of sentences: many symbols or exclamation marks.
-    punctuation = (10 * _count(line, "#*$%&<>") > size) | (10 * _count(line, "!") > size)
+    # Decoration instead of sentences: many symbols or exclamation marks. One or two are a heading, a list
+    # item or an exclamation, however short the line is.
+    many = lambda n: (n >= 3) & (10 * n > size)
+    punctuation = named(_count(line, "#*$%&<>"), many) | named(_count(line, "!"), many)
     # Menus and tables: short entries between bars, or the same few words again and again.
     navigation = (25 * _count(line, "|") > size) | ((size >= 40) & _few_words(line))
-    phrase = F.lower(line).rlike("|".join(BOILERPLATE))
+    # A sentence may begin like a link, but then it goes on.
+    phrase = 3 * F.length(F.regexp_extract(F.lower(line), "|".join(BOILERPLATE), 0)) > size
     return punctuation | navigation | ((size <= 120) & phrase)
 
 

@@ -1,15 +1,14 @@
 """Quality scores by vote of the most similar labelled documents.
 
-Documents become latent-semantic vectors: weighted counts of their byte pairs
-and stuttered words, projected on the
-main directions of a bounded sample of labelled documents. The sample's vectors are broadcast.
+Documents become latent-semantic vectors: weighted counts of their sequences of three bytes, projected
+on the main directions of a bounded sample of labelled documents. The sample's vectors are broadcast.
 Each batch of documents is multiplied with all of them, which gives exact cosines, and the
 nearest vote with their labels, weighted by similarity.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: The 65,536 byte pairs are hashed to this many terms; the terms after them count stuttered words.
-PAIR_TERMS = 4096
-STUTTER_TERMS = 16
-TERMS = PAIR_TERMS + STUTTER_TERMS
+TERMS = 4096  # sequences of three bytes are hashed to so many terms
 BLOCK = 256  # documents whose cosines are held at a time
-_PAIRS = (np.arange(65536, dtype=np.uint64) * 2654435761 % 2**32 >> 20).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -37,21 +32,13 @@ class VoteModel:
     neighbours: int
 
 
-def stuttered_words(text: np.ndarray) -> int:
-    """How many words look like the word before them: equal length and equal sum over the bytes."""
-    ends = np.flatnonzero(np.append(text, 32) <= 32)
-    total = np.append(0, np.cumsum(text.astype(np.int64) * (text.astype(np.int64) + 257)))
-    sums, lengths = np.diff(total[ends]), np.diff(ends)
-    return int(((sums[1:] == sums[:-1]) & (lengths[1:] == lengths[:-1]) & (lengths[1:] > 1)).sum())
-
-
 def term_counts(text: np.ndarray) -> np.ndarray:
     """Damped counts of the terms of a whole text, given as an array of bytes."""
-    if len(text) < 2:
+    if len(text) < 3:
         return np.zeros(TERMS, np.float32)
-    terms = np.bincount(_PAIRS[text[:-1].astype(np.int64) << 8 | text[1:]], minlength=TERMS)
-    terms[PAIR_TERMS:] = stuttered_words(text)
-    return np.log1p(terms).astype(np.float32)
+    code = text.astype(np.uint32)
+    mixed = (code[:-2] << 16 | code[1:-1] << 8 | code[2:]) * np.uint32(2654435761)
+    return np.log1p(np.bincount(mixed >> 20, minlength=TERMS)).astype(np.float32)
 
 
 def _bytes(column: pa.Array) -> Iterator[np.ndarray]:
@@ -66,18 +53,18 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 
 def fit_vote(documents: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
              label_col: str = "quality", max_labelled: int = 4000, dimensions: int = 64,
-             neighbours: int = 7) -> VoteModel:
+             neighbours: int = 7, prepare: Callable[[Column], Column] = lambda text: text) -> VoteModel:
     """Learn from at most ``max_labelled`` documents with a label, chosen by a hash of their id.
 
-    Only ids and whole texts of those documents are read, and only their term counts reach the
-    driver. Rows without an id or label are ignored; an id with several labels has their mean.
+    ``prepare`` is applied to their texts, as it was to those to be scored. Only ids and whole texts of
+    those documents are read, and only their term counts reach the driver. Rows without an id or label are ignored; an id with several labels has their mean.
     Without any labelled document every score is 0.5.
     """
     marked = (labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
               .groupBy(F.col(id_col).alias("_id")).agg(F.avg(label_col).alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(max_labelled))
     texts = (documents.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-             .join(F.broadcast(marked), "_id"))
+             .join(F.broadcast(marked), "_id").withColumn("_text", prepare(F.col("_text"))))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,7 +112,7 @@ def score_documents(documents: DataFrame, model: VoteModel, text_col: str = "tex
                     score_col: str = "score") -> DataFrame:
     """All columns and rows, with the score of each whole text added (or replaced).
 
-    A text that is null or has under two bytes resembles nothing and gets the mean label.
+    A text that is null or has under three bytes resembles nothing and gets the mean label.
     """
     kept = [c for c in documents.columns if c != score_col]
     shared = documents.sparkSession.sparkContext.broadcast(model)

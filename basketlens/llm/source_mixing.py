@@ -113,5 +113,6 @@ def mix_documents(documents: DataFrame, id_col: str = "doc_id", source_col: str
     """The mixture itself: each document as often as it is taken, with its columns as they are."""
     measured = _measured(documents, id_col, source_col, text_col)
     small = stored(measured.select("_source", "_size", "_key", "_bin"), "mix-documents")
-    return (_with_epochs(measured, _plan(small, weights, share)).filter("_times > 0")
+    plan = _plan(small, weights, share).drop("source_size", "target")  # documents may have such columns
+    return (_with_epochs(measured, plan).filter("_times > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*documents.columns))

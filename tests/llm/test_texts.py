@@ -51,6 +51,13 @@ def test_line_cleaning_measures(documents):
     assert sorted(map(as_key, found)) == sorted(as_key((r[0], *measure(r[1]))) for r in rows())
 
 
+def test_short_lines_that_are_no_boilerplate_stay(spark):
+    stay = ["# Intro", "* milk", "Stop!", "Read more about the river and the old friends who met there.", "5 % of $9"]
+    go = ["###", "Buy!!! Now!!!", "Read more", "(c) Example. All rights reserved.", "*** $$$ ***"]
+    lines = spark.createDataFrame([("\n".join([*stay, *go]),)], "text string")
+    assert lines.select(line_cleaning.clean_text(F.col("text"))).first()[0].split("\n") == stay
+
+
 def test_line_cleaning_removes_lines_then_documents(spark):
     menu = "home | about | news | shop"
     texts = [(1, PROSE.format(1, 2) + "\n" + menu), (2, (menu + "\n") * 9 + PROSE.format(3, 4)), (3, PROSE.format(5, 6))]
