@@ -22,8 +22,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     """Remove documents whose labelled neighbours are mostly of low quality."""
     texts = spark.read.parquet(f"{folder}/documents.parquet")  # rejected documents teach what is bad
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    model = neighbour_vote.fit_vote(texts, labels)
-    return neighbour_vote.score_documents(docs, model).filter("score >= 0.5").select(*docs.columns)
+    model = neighbour_vote.fit_vote(texts, labels, prepare=line_cleaning.clean_text)  # as the first stage left them
+    return neighbour_vote.score_documents(docs, model, score_col="_quality").filter("_quality >= 0.5").drop("_quality")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +37,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the token ids and their number; the text decoded from them was checked and is left out."""
+    """Add the token ids and their number; the text decoded from them was checked and is left out.
+
+    Columns of these names that the documents had before get the prefix ``document_``.
+    """
+    docs = docs.withColumnsRenamed({c: f"document_{c}" for c in ("token_ids", "n_tokens", "decoded_text")})
     encoded = piece_encoding.encode_documents(docs)
     return encoded.select(*docs.columns, "token_ids", F.size("token_ids").cast("bigint").alias("n_tokens"))
 
