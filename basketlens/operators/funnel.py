@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.calendar import month_start, utc_day, utc_hour, utc_weekday, week_start
-from basketlens.functions.categories import FUNNEL_STEPS, canonical_channel, step_rank
+from basketlens.functions.categories import FUNNEL_STEPS, canonical_channel, step_rank, trimmed_channel
 from basketlens.functions.measures import ratio
 from basketlens.operators.common import distinct_sessions, step_flags, with_goal_flag
 
@@ -394,3 +394,50 @@ def funnel_drop_off_by_channel(sessions: DataFrame, events: DataFrame) -> DataFr
     rated = cells.withColumn("loss_rate", ratio(F.col("lost_sessions"), F.col("sessions")))
     by_loss = Window.partitionBy("week_start").orderBy(F.desc("loss_rate"))
     return rated.withColumn("loss_rank", F.rank().over(by_loss).cast("bigint"))
+
+
+def conversion_change_breakdown(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """Why overall conversion changed from the calendar month before, by cleaned channel.
+
+    rate_effect is the part due to the channel converting differently, mix_effect the part due to its
+    share of the sessions. All effects of a month add up to the change. A month that follows one
+    without sessions has no rows.
+    """
+    visits = distinct_sessions(sessions, month_start(utc_day("started_at")).alias("month"), trimmed_channel().alias("channel"))
+    cells = with_goal_flag(visits, events).groupBy("month", "channel").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("purchased").alias("bought"))
+    none = F.lit(0).cast("bigint")
+    now = F.struct("month", none.alias("n0"), none.alias("b0"), F.col("n").alias("n1"), F.col("bought").alias("b1"))
+    later = F.struct(F.add_months("month", 1).alias("month"), F.col("n").alias("n0"), F.col("bought").alias("b0"),
+                     none.alias("n1"), none.alias("b1"))
+    sums = cells.select("channel", F.explode(F.array(now, later)).alias("m")).groupBy("m.month", "channel").agg(
+        *[F.sum(f"m.{c}").alias(c) for c in ("n0", "b0", "n1", "b1")])
+    total = lambda c: F.sum(c).over(Window.partitionBy("month"))
+    rates = sums.select(
+        "month", "channel", ratio(F.col("n0"), total("n0")).alias("w0"), ratio(F.col("n1"), total("n1")).alias("w1"),
+        ratio(F.col("b0"), F.col("n0")).alias("r0"), ratio(F.col("b1"), F.col("n1")).alias("r1"),
+        ((ratio(total("b0"), total("n0")) + ratio(total("b1"), total("n1"))) / 2).alias("overall"))
+    before, after = F.coalesce("r0", "r1"), F.coalesce("r1", "r0")
+    return rates.where(F.col("overall").isNotNull()).select(
+        "month", "channel", "w0", "w1", "r0", "r1", ((F.col("w0") + F.col("w1")) / 2 * (after - before)).alias("rate_effect"),
+        ((F.col("w1") - F.col("w0")) * ((before + after) / 2 - F.col("overall"))).alias("mix_effect"))
+
+
+CONVERSION_CHANGE_BREAKDOWN_SQL = r"""
+WITH s AS (SELECT DISTINCT session_id, CAST(date_trunc('month', timezone('UTC', started_at)) AS DATE) AS month,
+                  lower(regexp_replace(channel, '^\s+|\s+$', '', 'g')) AS name FROM sessions),
+c AS (SELECT month, CASE WHEN name IS NULL THEN 'unknown' WHEN name IN ('organic', 'paid_search', 'paid_social', 'referral', 'email')
+                         THEN name ELSE 'other' END AS channel, count(*) AS n,
+             count(*) FILTER (WHERE session_id IN (SELECT session_id FROM funnel_events WHERE event_type = 'purchase')) AS b
+      FROM s GROUP BY 1, 2),
+m AS (SELECT month, sum(n) AS n, sum(b) / sum(n) AS rate FROM c GROUP BY month),
+p AS (SELECT q.month, o.month AS earlier, o.n AS all0, q.n AS all1, (o.rate + q.rate) / 2 AS overall
+      FROM m AS q JOIN m AS o ON o.month + INTERVAL 1 MONTH = q.month),
+k AS (SELECT DISTINCT p.*, channel FROM p JOIN c ON c.month IN (p.month, earlier)),
+r AS (SELECT k.month, k.channel, overall, coalesce(x.n, 0) / all0 AS w0, coalesce(y.n, 0) / all1 AS w1, x.b / x.n AS r0, y.b / y.n AS r1
+      FROM k LEFT JOIN c AS x ON x.month = earlier AND x.channel = k.channel
+             LEFT JOIN c AS y ON y.month = k.month AND y.channel = k.channel)
+SELECT month, channel, w0, w1, r0, r1, (w0 + w1) / 2 * (coalesce(r1, r0) - coalesce(r0, r1)) AS rate_effect,
+       (w1 - w0) * ((coalesce(r0, r1) + coalesce(r1, r0)) / 2 - overall) AS mix_effect
+FROM r
+"""

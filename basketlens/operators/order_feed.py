@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.measures import is_delivered
+from basketlens.session import stored
 
 CHANGE_TYPES = ("insert", "update", "delete")
 ORDER_COLUMNS = ("customer_id", "session_id", "order_date", "total_amount", "status", "delivered_date")
+LOST = ("refunded", "canceled")
 HISTORY_COLUMNS = ("change_id", "order_id", "version", "valid_from", "valid_to", "is_deleted", "is_current", *ORDER_COLUMNS)
 
 
@@ -49,26 +51,35 @@ def latest_changes(changes: DataFrame) -> DataFrame:
             .select("order_id", "last.*"))
 
 
-def revenue_restatements(changes: DataFrame) -> DataFrame:
-    """(order_date, loaded_at, orders, revenue, previous_orders, previous_revenue): each load after
-    which a day's delivered orders or revenue differ from those before.
+def _state_moves(changes: DataFrame, *columns: str) -> DataFrame:
+    """(order_id, loaded_at, sign, *columns): what each load changes in the states of the orders.
 
-    Each order's state after a load is turned into amounts that take back its former state and add
-    the new one. Their sums per day and load are as few as the calendar allows, and running totals
-    are taken over those.
+    If a load brings a newer change of an order, a row with sign -1 takes back the order's former state
+    and one with sign 1 adds the new one. Deleted states have no row.
     """
-    key = F.struct("changed_at", "change_id", "is_deleted", "order_date", "status", "total_amount")
+    key = F.struct("changed_at", "change_id", "is_deleted", *columns)
     brought = usable_changes(changes).groupBy("order_id", "loaded_at").agg(
         F.max_by(key, F.struct("changed_at", "change_id")).alias("state"))
     loads = Window.partitionBy("order_id").orderBy("loaded_at")
     latest = lambda frame: F.max_by("state", F.struct("state.changed_at", "state.change_id")).over(frame)
     states = brought.select(
-        "loaded_at", latest(loads.rowsBetween(Window.unboundedPreceding, 0)).alias("now"),
+        "order_id", "loaded_at", latest(loads.rowsBetween(Window.unboundedPreceding, 0)).alias("now"),
         latest(loads.rowsBetween(Window.unboundedPreceding, -1)).alias("before"))
     moves = states.where(~F.col("now.change_id").eqNullSafe(F.col("before.change_id"))).select(
-        "loaded_at", F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("s")),
-                                       F.struct(F.lit(-1).alias("sign"), F.col("before").alias("s")))).alias("move"))
-    moves = moves.select("loaded_at", "move.sign", "move.s.*").where(is_delivered() & ~F.col("is_deleted") & F.col("order_date").isNotNull())
+        "order_id", "loaded_at", F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("now").alias("s")),
+                                                   F.struct(F.lit(-1).alias("sign"), F.col("before").alias("s")))).alias("move"))
+    return moves.where(~F.col("move.s.is_deleted")).select("order_id", "loaded_at", "move.sign", *[f"move.s.{c}" for c in columns])
+
+
+def revenue_restatements(changes: DataFrame) -> DataFrame:
+    """(order_date, loaded_at, orders, revenue, previous_orders, previous_revenue): each load after
+    which a day's delivered orders or revenue differ from those before.
+
+    Each order's state after a load is turned into amounts that take back its former state and add
+    the new one. Their sums per day and load are as few as the calendar allows, and running totals
+    are taken over those.
+    """
+    moves = _state_moves(changes, "order_date", "status", "total_amount").where(is_delivered() & F.col("order_date").isNotNull())
     sums = moves.groupBy("order_date", "loaded_at").agg(
         F.sum("sign").alias("orders"),
         F.coalesce(F.sum(F.col("sign") * F.col("total_amount")), F.lit(0)).cast("decimal(38,2)").alias("amount"))
@@ -96,6 +107,44 @@ def order_feed_reconciliation(orders: DataFrame, changes: DataFrame) -> DataFram
     return left.join(right, "order_id", "full").select("order_id", F.explode(found).alias("difference"))
 
 
+def refund_training_table(changes: DataFrame) -> DataFrame:
+    """One row per order that isn't deleted: what the shop knew about its customer when it was placed,
+    and whether the order was lost (refunded or canceled) in the end.
+
+    known_orders, known_lost and known_amount cover the customer's other orders as loaded by then, so
+    nothing that became known later leaks into the features. What each load changed is summed per
+    customer and load first. A customer thus has at most one entry per load, however many orders.
+    """
+    change = F.struct("changed_at", "change_id")
+    placed = stored(usable_changes(changes).groupBy("order_id").agg(
+        F.min_by(F.struct("customer_id", "changed_at"), change).alias("first"),
+        F.max_by(F.struct("is_deleted", "status"), change).alias("last"))
+        .where(~F.col("last.is_deleted")).select(
+            "order_id", "first.customer_id", F.col("first.changed_at").alias("placed_at"),
+            F.coalesce(F.col("last.status").isin(*LOST), F.lit(False)).alias("lost")), "placed-orders")
+    moves = stored(_state_moves(changes, "customer_id", "status", "total_amount").where(F.col("customer_id").isNotNull()).select(
+        "order_id", "customer_id", "loaded_at", F.col("sign").cast("bigint").alias("orders"),
+        F.when(F.col("status").isin(*LOST), F.col("sign")).otherwise(0).cast("bigint").alias("lost_orders"),
+        F.coalesce(F.col("sign") * F.col("total_amount"), F.lit(0)).cast("decimal(38,2)").alias("amount")), "order-moves")
+    measures = {"orders": "bigint", "lost_orders": "bigint", "amount": "decimal(38,2)"}
+    sums = [F.sum(m).cast(kind).alias(m) for m, kind in measures.items()]
+    known = stored(moves.groupBy("customer_id", "loaded_at").agg(*sums).groupBy("customer_id").agg(
+        F.collect_list(F.struct("loaded_at", *measures)).alias("loads")), "known-by-load")
+    # An order may be loaded before the time that it states; it still isn't one of the others.
+    own = moves.join(placed, ["order_id", "customer_id"]).where("loaded_at <= placed_at").groupBy("order_id").agg(
+        F.struct(*sums).alias("own"))
+    past = F.filter("loads", lambda load: load["loaded_at"] <= F.col("placed_at"))
+
+    def others(measure: str):
+        kind = measures[measure]
+        total = F.aggregate(past, F.lit(0).cast(kind), lambda t, load: (t + load[measure]).cast(kind))
+        return F.coalesce(total, F.lit(0).cast(kind)) - F.coalesce(f"own.{measure}", F.lit(0).cast(kind))
+
+    return placed.join(known, "customer_id", "left").join(own, "order_id", "left").select(
+        "order_id", "customer_id", "placed_at", others("orders").alias("known_orders"),
+        others("lost_orders").alias("known_lost"), others("amount").cast("double").alias("known_amount"), "lost")
+
+
 # DuckDB SQL stating the expected results (the tables as views under their names).
 _USABLE_SQL = """u AS (SELECT DISTINCT * FROM order_changes WHERE order_id IS NOT NULL AND changed_at IS NOT NULL
            AND lower(change_type) IN ('insert', 'update', 'delete'))"""
@@ -145,3 +194,18 @@ UNION ALL SELECT oid, 'deleted_in_feed' FROM b WHERE oid IS NOT NULL AND gone
 """ + "".join(f"""UNION ALL SELECT o.order_id, '{c}' FROM o JOIN l USING (order_id)
 WHERE lower(change_type) <> 'delete' AND o.{c} IS DISTINCT FROM l.{c}
 """ for c in ORDER_COLUMNS)
+
+REFUND_TRAINING_TABLE_SQL = f"""
+WITH {_LAST_SQL},
+f AS (SELECT order_id, customer_id, changed_at AS placed_at FROM u
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at, change_id) = 1),
+pairs AS (SELECT DISTINCT f.order_id, f.customer_id, placed_at, u.order_id AS other
+          FROM f JOIN u ON u.customer_id = f.customer_id AND u.order_id <> f.order_id),
+known AS (SELECT p.order_id, p.customer_id AS buyer, u.* EXCLUDE order_id FROM pairs p JOIN u ON u.order_id = other AND loaded_at <= placed_at
+          QUALIFY row_number() OVER (PARTITION BY p.order_id, other ORDER BY changed_at DESC, change_id DESC) = 1),
+sums AS (SELECT order_id, count(*) AS n, count(*) FILTER (WHERE status IN ('refunded', 'canceled')) AS lost, sum(total_amount) AS amount
+         FROM known WHERE customer_id = buyer AND lower(change_type) <> 'delete' GROUP BY order_id)
+SELECT f.order_id, f.customer_id, placed_at, coalesce(n, 0) AS known_orders, coalesce(sums.lost, 0) AS known_lost,
+       CAST(coalesce(amount, 0) AS DOUBLE) AS known_amount, coalesce(l.status IN ('refunded', 'canceled'), false) AS lost
+FROM f JOIN l USING (order_id) LEFT JOIN sums USING (order_id) WHERE lower(l.change_type) <> 'delete'
+"""

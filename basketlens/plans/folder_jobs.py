@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import (customers as cust, findings, funnel, quality, retention, revenue,
                                   shipping)
-from basketlens.operators import derivations, order_feed, visits
+from basketlens.operators import derivations, order_feed, profile, visits
+from basketlens.schemas import FEED_TABLES, SHOP_TABLES
 from basketlens.sources.shop_tables import read_shop_table, read_shop_tables
 
 
@@ -392,3 +393,23 @@ def sales_cube(spark: SparkSession, root: str) -> DataFrame:
 def recommended_actions(spark: SparkSession, root: str) -> DataFrame:
     return findings.recommended_actions(_t(spark, root, "sessions"), _t(spark, root, "funnel_events"),
                                         shipping_speed_impact(spark, root))
+
+
+def refund_training_table(spark: SparkSession, root: str) -> DataFrame:
+    return order_feed.refund_training_table(_t(spark, root, "order_changes"))
+
+
+def linked_customers(spark: SparkSession, root: str) -> DataFrame:
+    return cust.linked_customers(_t(spark, root, "shop_orders"), _t(spark, root, "sessions"))
+
+
+def time_to_second_order(spark: SparkSession, root: str) -> DataFrame:
+    return retention.time_to_second_order(_t(spark, root, "shop_orders"))
+
+
+def conversion_change_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return funnel.conversion_change_breakdown(_t(spark, root, "sessions"), _t(spark, root, "funnel_events"))
+
+
+def profile_shop_tables(spark: SparkSession, root: str) -> DataFrame:
+    return profile.profile_shop_tables(read_shop_tables(spark, root, (*SHOP_TABLES, *FEED_TABLES)))

@@ -13,6 +13,7 @@ from basketlens.schemas import FUNNEL_EVENTS, ORDER_CHANGES, SHOP_ORDERS
 from basketlens.session import work_folder
 from basketlens.sources import saved_queries, storage
 from basketlens.sources.shop_tables import read_shop_table, read_shop_tables
+from basketlens.streaming import carts
 from basketlens.streaming import jobs as stream
 
 
@@ -115,3 +116,9 @@ def streaming_order_status(spark: SparkSession, root: str) -> DataFrame:
     out = work_folder(spark, "stream-status")
     stream.start_order_status(stream.read_stream(spark, root, ORDER_CHANGES, "order_changes.parquet"), out).wait()
     return stream.order_status_result(spark, out)
+
+
+def streaming_abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
+    out = work_folder(spark, "stream-carts")
+    carts.start_abandoned_carts(_events_stream(spark, root), out).wait()
+    return carts.abandoned_carts_result(spark, read_shop_table(spark, root, "sessions"), out)
