@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.shared import SPACES, stored
+from basketlens.llm.shared import SPACES
 from basketlens.operators.sequence import scan_within_groups
+from basketlens.session import stored
 
 BLOCK = 1000
 RENAME, DELETE, INSERT, CUT_OFF = 3, 4, 3, 3  # costs; a truncated turn that stays adds CUT_OFF

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from basketlens.llm import (fingerprint_dedup, lattice_dedup, line_cleaning, neighbour_vote, piece_encoding,
                             repeated_passages, shard_shuffle, source_mixing, template_extract, token_tables)
-from basketlens.llm.shared import stored
-from basketlens.session import work_folder
+from basketlens.session import stored, work_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.llm.fm_index import FMIndex
-from basketlens.llm.shared import SPACES, stored
+from basketlens.llm.shared import SPACES
+from basketlens.session import stored
 
 WINDOW = 50
 #: Different passages around one phrase that are indexed together; windows around more common ones are dealt out singly.

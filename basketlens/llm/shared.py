@@ -1,29 +1,16 @@
-"""Helpers shared by the operators: intermediate tables and word expressions."""
+"""Word expressions shared by the operators."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketlens.session import work_folder
-
 #: The characters that separate words: space, tab, line feed, vertical tab, form feed, return.
 SPACES = " \t\n\x0b\f\r"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write a table to the session's shared folder and return it as read back.
-
-    Cuts the lineage, survives lost executors, and leaves Spark a plain scan: it can split
-    a skewed join of two scans, which it can't where one side is an aggregate.
-    """
-    path = work_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def named(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once: it is bound to a lambda variable."""
     return F.transform(F.array(value), use)[0]

@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.llm.shared import named, stored, word_count
+from basketlens.llm.shared import named, word_count
+from basketlens.operators.sequence import number_within_groups
+from basketlens.session import stored
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARE = 1.5       # of all words
@@ -78,19 +80,32 @@ def _plan(measured: DataFrame, weights: Sequence[float], share: float) -> DataFr
                               F.col("_end.before").alias("_before"), F.col("_end._rest").alias("_rest")), "mix-ends")
     by_key = Window.partitionBy("_source").orderBy("_key")
     edge = (measured.join(ends, F.col("_source").eqNullSafe(F.col("_of")) & (F.col("_bin") == F.col("_last")))
-            .groupBy("_source", "_key", "_before", "_rest").agg(F.sum("_size").alias("_size"))
-            .withColumn("_middle", F.col("_before") + F.sum("_size").over(by_key) - F.col("_size") / 2)
-            .filter("_middle < _rest").groupBy("_source").agg(F.max("_key").alias("_edge")))
-    edge = edge.withColumnRenamed("_source", "_from")
+            .groupBy("_source", "_key", "_before", "_rest").agg(F.sum("_size").alias("_size"), F.count(F.lit(1)).alias("_copies"))
+            .withColumn("_room", (F.col("_rest") - F.col("_before") - F.sum("_size").over(by_key) + F.col("_size")) * F.col("_copies"))
+            .withColumn("_part", F.least("_copies", F.coalesce(F.ceil(F.try_divide("_room", "_size") + 0.5) - 1, "_copies")))
+            .filter("_room > 0 AND _part > 0").groupBy("_source").agg(F.max(F.struct("_key", "_copies", "_part")).alias("_edge")))
+    edge = edge.select(F.col("_source").alias("_from"), F.col("_edge._key").alias("_edge"),
+                       F.when(F.col("_edge._part") < F.col("_edge._copies"), F.col("_edge._part")).alias("_part"))
     return stored(sources.join(ends.select("_of", "_last"), F.col("_source").eqNullSafe(F.col("_of")), "left")
                   .join(edge, F.col("_source").eqNullSafe(F.col("_from")), "left")
-                  .select(F.col("_source").alias("_of"), "source_size", "target", "_epochs", "_last", "_edge"), "mix-plan")
+                  .select(F.col("_source").alias("_of"), "source_size", "target", "_epochs", "_last", "_edge", "_part"), "mix-plan")
 
 
 def _with_epochs(measured: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add how often each document is taken.
+
+    Where a source's last epoch ends among equal documents, these are numbered to take a part of them.
+    """
+    planned = measured.join(plan, F.col("_source").eqNullSafe(F.col("_of")))
     picked = (F.col("_bin") < F.col("_last")) | ((F.col("_bin") == F.col("_last")) & (F.col("_key") <= F.col("_edge")))
-    return measured.join(plan, F.col("_source").eqNullSafe(F.col("_of"))).withColumn(
-        "_times", F.col("_epochs") + F.coalesce(picked, F.lit(False)).cast("int"))
+    times = lambda rows, taken: rows.withColumn("_times", F.col("_epochs") + F.coalesce(taken, F.lit(False)).cast("int"))
+    if plan.filter("_part IS NOT NULL").isEmpty():
+        return times(planned, picked)
+    split = F.coalesce((F.col("_key") == F.col("_edge")) & F.col("_part").isNotNull(), F.lit(False))
+    copies = number_within_groups(planned.filter(split).withColumn("_spread", F.monotonically_increasing_id()),
+                                  ["_source"], ["_spread"], "_number")
+    return times(planned.filter(~split), picked).unionByName(
+        times(copies, F.col("_number") <= F.col("_part")).drop("_spread", "_number"))
 
 
 def mixture(documents: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text", *,
@@ -98,7 +113,7 @@ def mixture(documents: DataFrame, id_col: str = "doc_id", source_col: str = "sou
     """One row per document: id, size in words, source_size, target, and taken: the words the mix takes.
 
     A source's taken words miss its target by half a document at most. Null texts have size 0, a null
-    source is a source of its own, and rows that are equal in id and text are taken equally often.
+    source is a source of its own, and of rows that are equal in id and text some may be taken once more.
     """
     columns = documents.select(id_col, F.col(source_col).alias("_from_source"), text_col)
     small = stored(_measured(columns, id_col, "_from_source", text_col).select(

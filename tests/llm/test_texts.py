@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from basketlens.llm import fingerprint_dedup, line_cleaning, neighbour_vote, piece_encoding, source_mixing, token_tables
-from basketlens.llm.components import connected_components
+from basketlens.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = "The quick brown fox met {} old friends near the river and they talked about {} for a long time."
@@ -192,6 +192,19 @@ def test_mixture_meets_its_targets(documents):
     assert sum(len(WORD.findall(r.text)) for r in words) == sum(r.taken for r in found)
 
 
+@pytest.mark.parametrize("copies", [1, 2, 1000])
+def test_mixture_takes_a_part_of_equal_documents(spark, copies):
+    """One document repeated, made up for the test, beside two sources without repeats."""
+    table = [(1, "a", "one two three four five six seven eight nine ten")] * copies + [
+        (i, "b" if i % 2 else "c", "word " * (i % 9)) for i in range(2, 400)]
+    docs = spark.createDataFrame(table, "doc_id bigint, source string, text string").repartition(7)
+    found = source_mixing.mixture(docs).collect()
+    repeated = [r for r in found if r.doc_id == 1]
+    assert len(found) == len(table) and {r.taken // r["size"] for r in repeated} <= {0, 1, 2}
+    assert abs(sum(r.taken for r in repeated) - repeated[0].target) <= 5
+    assert source_mixing.mix_documents(docs).filter("doc_id = 1").count() * 10 == sum(r.taken for r in repeated)
+
+
 def test_neighbour_vote_on_held_out_documents(spark):
     draw = random.Random(1)
     good = lambda: " ".join(draw.choices(["river", "mountain", "letter", "friend", "garden", "winter"], k=60)) + "."
