@@ -81,3 +81,9 @@ def canonical_channel(channel: str | Column, channels: Sequence[str] = CHANNELS)
 def trimmed_channel(channel: str = "channel") -> Column:
     """canonical_channel() after white space of any kind is taken from both ends."""
     return canonical_channel(F.regexp_replace(channel, r"(?U)^\s+|\s+$", ""))
+
+
+def clean_state(state: str = "state") -> Column:
+    """Two-letter state code in capitals, without white space around it; 'unknown' for NULL, else 'other'."""
+    trimmed = F.regexp_replace(state, r"(?U)^\s+|\s+$", "")
+    return F.when(F.col(state).isNull(), "unknown").when(trimmed.rlike("^[A-Za-z]{2}$"), F.upper(trimmed)).otherwise("other")

@@ -51,7 +51,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
             .select("order_id", "last.*"))
 
 
-def _state_moves(changes: DataFrame, *columns: str) -> DataFrame:
+def state_moves(changes: DataFrame, *columns: str) -> DataFrame:
     """(order_id, loaded_at, sign, *columns): what each load changes in the states of the orders.
 
     If a load brings a newer change of an order, a row with sign -1 takes back the order's former state
@@ -79,7 +79,7 @@ def revenue_restatements(changes: DataFrame) -> DataFrame:
     the new one. Their sums per day and load are as few as the calendar allows, and running totals
     are taken over those.
     """
-    moves = _state_moves(changes, "order_date", "status", "total_amount").where(is_delivered() & F.col("order_date").isNotNull())
+    moves = state_moves(changes, "order_date", "status", "total_amount").where(is_delivered() & F.col("order_date").isNotNull())
     sums = moves.groupBy("order_date", "loaded_at").agg(
         F.sum("sign").alias("orders"),
         F.coalesce(F.sum(F.col("sign") * F.col("total_amount")), F.lit(0)).cast("decimal(38,2)").alias("amount"))
@@ -122,7 +122,7 @@ def refund_training_table(changes: DataFrame) -> DataFrame:
         .where(~F.col("last.is_deleted")).select(
             "order_id", "first.customer_id", F.col("first.changed_at").alias("placed_at"),
             F.coalesce(F.col("last.status").isin(*LOST), F.lit(False)).alias("lost")), "placed-orders")
-    moves = stored(_state_moves(changes, "customer_id", "status", "total_amount").where(F.col("customer_id").isNotNull()).select(
+    moves = stored(state_moves(changes, "customer_id", "status", "total_amount").where(F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id", "loaded_at", F.col("sign").cast("bigint").alias("orders"),
         F.when(F.col("status").isin(*LOST), F.col("sign")).otherwise(0).cast("bigint").alias("lost_orders"),
         F.coalesce(F.col("sign") * F.col("total_amount"), F.lit(0)).cast("decimal(38,2)").alias("amount")), "order-moves")
@@ -209,3 +209,16 @@ SELECT f.order_id, f.customer_id, placed_at, coalesce(n, 0) AS known_orders, coa
        CAST(coalesce(amount, 0) AS DOUBLE) AS known_amount, coalesce(l.status IN ('refunded', 'canceled'), false) AS lost
 FROM f JOIN l USING (order_id) LEFT JOIN sums USING (order_id) WHERE lower(l.change_type) <> 'delete'
 """
+
+NIGHTLY_PUBLISH_SQL = """
+WITH u AS (SELECT *, order_id IS NOT NULL AND changed_at IS NOT NULL
+                  AND coalesce(lower(change_type) IN ('insert', 'update', 'delete'), false) AS usable
+           FROM (SELECT DISTINCT * FROM order_changes)),
+l AS (SELECT loaded_at, count(*) AS changes, count(*) FILTER (NOT usable) AS unusable_changes,
+             count(*) FILTER (NOT usable) <= 0.02 * count(*) AS published FROM u GROUP BY loaded_at),
+s AS (SELECT l.loaded_at AS night, max({'a': changed_at, 'b': change_id, 'kind': lower(change_type), 'status': status, 'paid': total_amount}) AS last
+      FROM l JOIN (u JOIN l p USING (loaded_at)) c ON c.loaded_at <= l.loaded_at
+      WHERE c.published AND usable GROUP BY l.loaded_at, order_id),
+d AS (SELECT night, count(*) AS n, sum(last.paid) AS paid FROM s WHERE last.kind <> 'delete' AND last.status = 'delivered' GROUP BY night)
+SELECT l.*, coalesce(n, 0) AS delivered_orders, CAST(coalesce(paid, 0) AS DOUBLE) AS revenue FROM l LEFT JOIN d ON night = loaded_at
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.categories import trimmed_channel
+from basketlens.functions.categories import clean_state, trimmed_channel
 from basketlens.functions.calendar import month_start, week_start
 from basketlens.functions.measures import aov, exact_money_sum, money_sum, ratio
 from basketlens.operators.common import delivered_orders
@@ -316,10 +316,8 @@ def sales_cube(orders: DataFrame, sessions: DataFrame, customers: DataFrame) ->
     sold = (delivered_orders(orders.dropDuplicates(["order_id"])).where(F.col("order_date").isNotNull())
             .groupBy("session_id", "customer_id", month_start("order_date").alias("month"))
             .agg(F.count(F.lit(1)).alias("orders"), exact_money_sum().alias("amount")))
-    trimmed = F.regexp_replace("state", r"(?U)^\s+|\s+$", "")
-    state = F.when(F.col("state").isNull(), "unknown").when(trimmed.rlike("^[A-Za-z]{2}$"), F.upper(trimmed)).otherwise("other")
     visits = sessions.dropDuplicates(["session_id"]).select("session_id", trimmed_channel().alias("channel"))
-    homes = customers.select("customer_id", state.alias("state"))
+    homes = customers.select("customer_id", clean_state().alias("state"))
     unknown = lambda c: F.coalesce(c, F.lit("unknown")).alias(c)
     cells = (sold.join(visits, "session_id", "left").join(homes, "customer_id", "left")
              .groupBy("month", unknown("channel"), unknown("state"), "customer_id")

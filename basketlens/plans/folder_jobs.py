@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import (customers as cust, findings, funnel, quality, retention, revenue,
                                   shipping)
-from basketlens.operators import derivations, order_feed, profile, visits
+from basketlens.operators import baskets, derivations, order_feed, profile, visits
 from basketlens.schemas import FEED_TABLES, SHOP_TABLES
 from basketlens.sources.shop_tables import read_shop_table, read_shop_tables
 
@@ -413,3 +413,7 @@ def conversion_change_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_shop_tables(spark: SparkSession, root: str) -> DataFrame:
     return profile.profile_shop_tables(read_shop_tables(spark, root, (*SHOP_TABLES, *FEED_TABLES)))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return baskets.products_bought_together(spark.read.parquet(f"{root}/lineitem.parquet"))

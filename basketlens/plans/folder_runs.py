@@ -5,10 +5,13 @@ its report read back from what it wrote.
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.plans import maintenance, order_store, report
+from basketlens.plans import maintenance, order_publish, order_store, public_copy, report
 from basketlens.schemas import FUNNEL_EVENTS, ORDER_CHANGES, SHOP_ORDERS
 from basketlens.session import work_folder
 from basketlens.sources import saved_queries, storage
@@ -102,16 +105,30 @@ def streaming_windowed_funnel_watermark(spark: SparkSession, root: str) -> DataF
     return stream.windowed_funnel_result(spark, out)
 
 
-def order_history(spark: SparkSession, root: str, nights: int = 3) -> DataFrame:
-    """Store the order history: first all loads but the last nights at once, then each night's load."""
-    changes, out = read_shop_table(spark, root, "order_changes"), work_folder(spark, "order-history")
+def _nightly(changes: DataFrame, nights: int) -> Iterator[DataFrame]:
+    """All loads but the last nights at once, then each night's load."""
     last = [r.loaded_at for r in changes.select("loaded_at").distinct().orderBy(F.desc("loaded_at")).limit(nights).collect()]
-    order_store.apply_changes(spark, changes.where(~F.col("loaded_at").isin(last)) if last else changes, out)
+    yield changes.where(~F.col("loaded_at").isin(last)) if last else changes
     for night in reversed(last):
-        order_store.apply_changes(spark, changes.where(F.col("loaded_at") == night), out)
+        yield changes.where(F.col("loaded_at") == night)
+
+
+def order_history(spark: SparkSession, root: str, nights: int = 3) -> DataFrame:
+    """Store the order history: first all loads but the last nights at once, then each night's load."""
+    out = work_folder(spark, "order-history")
+    for load in _nightly(read_shop_table(spark, root, "order_changes"), nights):
+        order_store.apply_changes(spark, load, out)
     return order_store.order_history(spark, out)
 
 
+def nightly_order_publish(spark: SparkSession, root: str, nights: int = 2) -> DataFrame:
+    """Publish the order loads, catching up on all but the last nights at once, and return the log."""
+    out = work_folder(spark, "published-orders")
+    for load in _nightly(read_shop_table(spark, root, "order_changes"), nights):
+        order_publish.publish_loads(spark, load, out)
+    return order_publish.publish_log(spark, out)
+
+
 def streaming_order_status(spark: SparkSession, root: str) -> DataFrame:
     out = work_folder(spark, "stream-status")
     stream.start_order_status(stream.read_stream(spark, root, ORDER_CHANGES, "order_changes.parquet"), out).wait()
@@ -122,3 +139,8 @@ def streaming_abandoned_carts(spark: SparkSession, root: str) -> DataFrame:
     out = work_folder(spark, "stream-carts")
     carts.start_abandoned_carts(_events_stream(spark, root), out).wait()
     return carts.abandoned_carts_result(spark, read_shop_table(spark, root, "sessions"), out)
+
+
+def public_safe_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the shop tables for the public with a new secret, which is then forgotten."""
+    return public_copy.public_safe_copy(spark, read_shop_tables(spark, root), work_folder(spark, "public-copy"), secrets.token_hex(32))

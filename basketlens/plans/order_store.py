@@ -8,10 +8,11 @@ load that stopped on the way has no effect and can be applied again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators.order_feed import is_usable, number_versions, usable_changes
+from basketlens.plans.load_folders import complete_loads, finish_load, latest_rows, read_loads
 from basketlens.schemas import ORDER_CHANGES
 
 #: After so many folders a load writes all orders, and the folders before it are no longer read.
@@ -21,54 +22,25 @@ HISTORY_SCHEMA = ("change_id bigint, order_id bigint, version bigint, valid_from
                   "status string, delivered_date date")
 
 
-def _loads(spark: SparkSession, root: str) -> tuple[list[int], int]:
-    """Numbers of the complete loads, and the first number that no load has begun to use."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*")
-    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
-    begun = [int(s.getPath().getName()) for s in found]
-    done = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(
-        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/*/done/_SUCCESS")) or []
-    return sorted(int(s.getPath().getParent().getParent().getName()) for s in done), max(begun, default=-1) + 1
-
-
-def _read(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
-    """The rows of a table in all folders that count, with the number of their folder as ``load``."""
-    done, _ = _loads(spark, root)
-    if not done:
-        return spark.createDataFrame([], schema).withColumn("load", F.lit(0))
-    merged = spark.read.parquet(*[f"{root}/{n}/done" for n in done]).where("merged").agg(F.max("load")).first()[0]
-    parts = [spark.read.schema(schema).parquet(f"{root}/{n}/{table}").withColumn("load", F.lit(n)) for n in done if n >= (merged or 0)]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    """Of each order the rows of the last load that has it."""
-    last = F.max("load").over(Window.partitionBy("order_id"))
-    return rows.withColumn("_last", last).where("load = _last").drop("_last", "load")
-
-
 def order_history(spark: SparkSession, root: str) -> DataFrame:
     """All versions of all orders, with the time from which and until which each was valid."""
-    return _latest(_read(spark, root, "history", HISTORY_SCHEMA))
+    return latest_rows(read_loads(spark, root, "history", HISTORY_SCHEMA), "order_id")
 
 
 def current_orders(spark: SparkSession, root: str) -> DataFrame:
     """The orders as they stand, without deleted ones."""
-    return _latest(_read(spark, root, "current", HISTORY_SCHEMA)).where("is_current")
+    return latest_rows(read_loads(spark, root, "current", HISTORY_SCHEMA), "order_id").where("is_current")
 
 
 def quarantined_changes(spark: SparkSession, root: str) -> DataFrame:
     """Changes without an order, a time or a known type, as they came."""
-    return _read(spark, root, "quarantine", ORDER_CHANGES).drop("load")
+    return read_loads(spark, root, "quarantine", ORDER_CHANGES).drop("load")
 
 
 def apply_changes(spark: SparkSession, changes: DataFrame, root: str) -> bool:
     """Add a load of order changes to the store; False if it brings nothing new."""
     root = root.rstrip("/")
-    done, number = _loads(spark, root)
+    done, number = complete_loads(spark, root)
     history = order_history(spark, root)
     new = usable_changes(changes).drop("loaded_at").join(history.select("change_id"), "change_id", "left_anti")
     unusable = changes.where(~is_usable()).dropDuplicates(["change_id"]).join(
@@ -88,5 +60,5 @@ def apply_changes(spark: SparkSession, changes: DataFrame, root: str) -> bool:
     if merge:
         earlier = quarantined_changes(spark, root)
         earlier.write.mode("append").parquet(f"{root}/{number}/quarantine")
-    spark.createDataFrame([(number, merge)], "load int, merged boolean").coalesce(1).write.parquet(f"{root}/{number}/done")
+    finish_load(spark, root, number, merge)
     return True

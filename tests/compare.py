@@ -8,13 +8,13 @@ from decimal import Decimal
 
 import duckdb
 
-SHOP_TABLES = ("customers", "sessions", "funnel_events", "shop_orders", "order_changes")
+TABLES = ("customers", "sessions", "funnel_events", "shop_orders", "order_changes", "lineitem")
 
 
 def duck(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in SHOP_TABLES:
+    for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
