@@ -11,14 +11,16 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from basketlens.session import stored
 
+from basketlens.session import stored
 
 #: Field names of record headers by the version of an ARC file, for files that don't list them.
 ARC_FIELDS = {
@@ -27,7 +29,7 @@ ARC_FIELDS = {
 }
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_OUT = 200
-RECORDS_PER_FILE = 20_000
+RECORDS_PER_FILE = 5_000
 
 _ARC_ROW = "record_id string, url string, ip string, archived_at string, content_type string, http_header binary, payload binary, payload_digest string"
 _WARC_ROW = ("record_type string, record_id string, refers_to string, url string, archived_at string, http_header binary, "
@@ -39,8 +41,10 @@ def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _plain(content: bytes) -> bytes:
-    return gzip.decompress(content) if content[:2] == b"\x1f\x8b" else content
+def _opened(content: bytes) -> IO[bytes]:
+    """The archive as a stream, so that only the record being read is held decompressed."""
+    file = io.BytesIO(content)
+    return gzip.GzipFile(fileobj=file) if content[:2] == b"\x1f\x8b" else file
 
 
 def _split_http(block: bytes) -> tuple[bytes, bytes]:
@@ -53,17 +57,17 @@ def _split_http(block: bytes) -> tuple[bytes, bytes]:
 
 def parse_arc(content: bytes, name: str = "") -> Iterator[dict]:
     """The records of an ARC file of version 1 or 2, compressed or not."""
-    content, at, fields = _plain(content), 0, []
-    while at < len(content):
-        end = content.find(b"\n", at)
-        line = content[at:end if end >= 0 else len(content)].strip()
+    file, after, fields = _opened(content), 0, []
+    while whole_line := file.readline():
+        at, line = after, whole_line.strip()
+        after += len(whole_line)
         if not line:
-            at = end + 1 if end >= 0 else len(content)
             continue
         length = int(line.rsplit(b" ", 1)[1])
-        if end < 0 or end + 1 + length > len(content):
+        block = file.read(length)
+        if len(block) < length or not whole_line.endswith(b"\n"):
             raise ValueError(f"{name} ends within the record at byte {at}")
-        block = content[end + 1:end + 1 + length]
+        after += length
         if line.startswith(b"filedesc:"):
             about = block.split(b"\n")
             listed = about[1].decode("latin-1").strip() if len(about) > 1 else ""
@@ -77,22 +81,25 @@ def parse_arc(content: bytes, name: str = "") -> Iterator[dict]:
                    "ip": value["IP-address"], "content_type": value["Content-type"], "http_header": header,
                    "archived_at": f"{date[:4]}-{date[4:6]}-{date[6:8]}T{date[8:10]}:{date[10:12]}:{date[12:14]}Z",
                    "payload": payload, "payload_digest": digest(payload)}
-        at = end + 1 + length
 
 
 def parse_warc(content: bytes, name: str = "") -> Iterator[dict]:
     """The responses and revisits of a WARC file, compressed or not."""
-    content, at = _plain(content), 0
-    while (at := content.find(b"WARC/", at)) >= 0:
-        end = content.index(b"\r\n\r\n", at)
-        pairs = (line.partition(": ") for line in content[at:end].decode().split("\r\n")[1:])
-        value = {key.lower(): text for key, _, text in pairs}
-        start, at = end + 4, end + 4 + int(value["content-length"])
-        if at > len(content):
+    file = _opened(content)
+    while line := file.readline():
+        if not line.startswith(b"WARC/"):  # empty lines between records
+            continue
+        value = {}
+        while (line := file.readline()).strip():
+            key, _, text = line.decode().rstrip("\r\n").partition(": ")
+            value[key.lower()] = text
+        length = int(value["content-length"]) if line else 0
+        block = file.read(length)
+        if not line or len(block) < length:
             raise ValueError(f"{name} ends within a record")
         if value["warc-type"] not in ("response", "revisit"):
             continue
-        header, payload = _split_http(content[start:at])
+        header, payload = _split_http(block)
         sha1 = value["warc-payload-digest"].removeprefix("sha1:")
         if value["warc-type"] == "response" and digest(payload) != sha1:
             raise ValueError(f"{name}: the payload of {value['warc-record-id']} differs from its digest")
@@ -122,7 +129,7 @@ def _read(spark: SparkSession, path: str, parse, kind: str) -> DataFrame:
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a folder of ARC files; a file is read by one task, so it must fit in memory."""
+    """The records of a folder of ARC files; a file is read by one task, which holds it as stored and decompresses record by record."""
     return _read(spark, path, parse_arc, _ARC_ROW)
 
 

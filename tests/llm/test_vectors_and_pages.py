@@ -5,6 +5,7 @@ import gzip
 import math
 import random
 import time
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -167,6 +168,20 @@ def test_templates_of_pages_of_several_kinds(spark):
         "Story number 0 begins.\nStory number 0 ends.\nTo be continued\nPrinted from our site"}
 
 
+def test_archives_are_read_record_by_record():
+    payload = b"made up\n" * 125_000
+    record = (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Date: 2001-02-03T04:05:06Z\r\n"
+              b"WARC-Target-URI: http://a.example/\r\nWARC-Payload-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n"
+              % (archive_convert.digest(payload).encode(), len(payload), payload))
+    tracemalloc.start()
+    assert sum(r["payload_bytes"] for r in archive_convert.parse_warc(gzip.compress(record) * 100)) == 100 * len(payload)
+    assert tracemalloc.get_traced_memory()[1] < 10_000_000  # of 100 MB
+    tracemalloc.stop()
+    for size in (30, len(record) - 10):  # cut within the header or the payload
+        with pytest.raises(ValueError, match="within a record"):
+            list(archive_convert.parse_warc(record[:size]))
+
+
 def test_archives_round_trip(spark, scratch):
     import os
     os.makedirs(f"{scratch}/arc")
