@@ -177,21 +177,21 @@ def ordered_funnel(events: DataFrame, steps: tuple[str, ...] = FUNNEL_STEPS) ->
 
     A session reaches the first step at its earliest event of that step and each
     later step at its earliest event of that step at or after the time it reached
-    the previous one. One row per session, with the time and rank of its last step,
-    meets the events of each later step in turn; every step is read and joined once.
+    the previous one. The events of each hour are first reduced to the step that a
+    session leaves it with, for each step that it may come with. So a session of a
+    crawler is never gathered whole: it has one row per hour at most.
     """
-    timed = events.where(F.col("session_id").isNotNull() & F.col("event_time").isNotNull())
-    at_step = lambda step: timed.where(F.col("event_type") == step).select("session_id", "event_time")
-    reached = (at_step(steps[0]).groupBy("session_id")
-               .agg(F.min("event_time").alias("_t"), F.lit(1).alias("_rank")))
-    for step in steps[1:]:
-        later = at_step(step).withColumnRenamed("session_id", "_session")
-        # A session that missed a step has no time, so it matches no later event.
-        reached = (reached.join(later, (F.col("session_id") == F.col("_session"))
-                                & (F.col("event_time") >= F.col("_t")), "left")
-                   .groupBy("session_id")
-                   .agg(F.min("event_time").alias("_t"),
-                        (F.max("_rank") + F.max(F.col("event_time").isNotNull()).cast("int")).alias("_rank")))
+    step = F.array_position(F.array(*[F.lit(s) for s in steps]), F.col("event_type")).cast("int")
+    event, first = F.struct("event_time", step.alias("step")), F.col("event_type") == steps[0]
+    hours = (events.where(F.col("session_id").isNotNull() & F.col("event_time").isNotNull() & F.col("event_type").isin(*steps))
+             .groupBy("session_id", F.floor(F.unix_seconds("event_time") / 3600).alias("_hour"))
+             .agg(F.min(F.when(first, event)).alias("_first"), F.collect_set(F.when(~first, event)).alias("_later")))
+    in_order = F.array_sort(F.array_compact(F.array_append("_later", F.col("_first"))))
+    leaves = F.aggregate(in_order, F.array(*[F.lit(i) for i in range(len(steps))]), lambda ranks, e: F.transform(
+        ranks, lambda rank: F.when(rank + 1 == e["step"], e["step"]).otherwise(rank)))
+    reached = hours.select("session_id", F.struct("_hour", leaves.alias("leaves")).alias("_h")).groupBy("session_id").agg(
+        F.aggregate(F.array_sort(F.collect_list("_h")), F.lit(0),
+                    lambda rank, h: F.coalesce(F.get(h["leaves"], rank), rank)).alias("_rank"))
     counts = reached.agg(*[F.count_if(F.col("_rank") >= i).alias(f"_n{i}")
                            for i in range(1, len(steps) + 1)])
     rows = [F.struct(F.lit(s).alias("step"), F.lit(i).alias("step_rank"),

@@ -28,3 +28,7 @@ def test_daily_kpis_pushes_filter_and_prunes_columns(spark, sf001):
     assert "PushedFilters: [IsNotNull(status), EqualTo(status,delivered)]" in plan
     scan = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "subtotal" not in scan and "delivered_date" not in scan
+
+
+def test_events_of_a_session_are_not_joined_for_the_ordered_funnel(spark, sf001):
+    assert "Join" not in plan_text(jobs.ordered_funnel(spark, sf001))
