@@ -19,9 +19,13 @@ TRAITS = ("signup_month", "state", "acquisition_channel")
 
 
 def public_key(secret: str, kind: str, key: str) -> Column:
-    """A new key that is always the same for a key of this kind and can't be told without the secret; NULL for NULL."""
+    """A new key that is always the same for a key of this kind and can't be told without the secret; NULL for NULL.
+
+    It is 128 bits of the digest in 22 characters, as keys are most of the copy.
+    """
     inner = F.sha2(F.concat(F.lit(f"{secret}:{kind}:"), F.col(key).cast("string")), 256)
-    return F.sha2(F.concat(F.lit(f"{secret}:"), inner), 256)
+    digest = F.sha2(F.concat(F.lit(f"{secret}:"), inner), 256)
+    return F.substring(F.base64(F.unhex(F.substring(digest, 1, 32))), 1, 22)
 
 
 def _listed(column: str, values: tuple[str, ...]) -> Column:
@@ -64,15 +68,20 @@ def public_safe_copy(spark: SparkSession, tables: dict[str, DataFrame], target_r
         visits = stored(sessions.where(~stays).select("session_id").distinct(), "left-out-sessions")
         events, orders = (t.join(visits, "session_id", "left_anti") for t in (events, orders.where(stays)))
     key = lambda kind: public_key(secret, kind, f"{kind}_id").alias(f"{kind}_id")
+
+    def by_new_key(rows: DataFrame, kind: str) -> DataFrame:
+        """Rows in the order of their new keys, still with the old ones, which are shorter to move and sort."""
+        new = public_key(secret, kind, f"{kind}_id")
+        return rows.repartition(new).sortWithinPartitions(new)
+
     copies = {
-        "customers": people.where("kept").select(public_key(secret, "customer", "customer_id").alias("public_id"), *TRAITS),
-        "sessions": sessions.where(stays).select(key("session"), key("customer"), trimmed_channel().alias("channel"), "started_at"),
-        "funnel_events": events.select(key("event"), key("session"), _listed("event_type", EVENT_TYPES), "event_time"),
-        "shop_orders": orders.select(key("order"), key("customer"), key("session"), "order_date", "subtotal", "discount",
+        "customers": by_new_key(people.where("kept"), "customer").select(public_key(secret, "customer", "customer_id").alias("public_id"), *TRAITS),
+        "sessions": by_new_key(sessions.where(stays), "session").select(key("session"), key("customer"), trimmed_channel().alias("channel"), "started_at"),
+        "funnel_events": by_new_key(events, "event").select(key("event"), key("session"), _listed("event_type", EVENT_TYPES), "event_time"),
+        "shop_orders": by_new_key(orders, "order").select(key("order"), key("customer"), key("session"), "order_date", "subtotal", "discount",
                                      "shipping_fee", "total_amount", _listed("status", STATUSES), "delivered_date")}
     for name, copy in copies.items():
-        new = copy.columns[0]
-        replace_parquet(copy.repartition(new).sortWithinPartitions(new), table_path(target_root, name))
+        replace_parquet(copy, table_path(target_root, name))
     return spark.read.schema(copies["customers"].schema).parquet(table_path(target_root, "customers"))
 
 

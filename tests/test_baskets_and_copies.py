@@ -36,7 +36,7 @@ def test_public_copy(spark, scratch):
     month = dt.date(2024, 1, 1)
     assert sorted(tuple(r[1:]) for r in copy if r.state) == [(month, "CA", "email")] * 10
     assert [tuple(r[1:]) for r in copy if not r.state] == [(month, None, "email")] * 10
-    assert len({r.public_id for r in copy}) == 20
+    assert len({r.public_id for r in copy}) == 20 and {len(r.public_id) for r in copy} == {22}
 
     sessions, events, orders = (spark.read.parquet(table_path(scratch, t)) for t in ("sessions", "funnel_events", "shop_orders"))
     assert {(r.channel, r.customer_id is None) for r in sessions.collect()} == {("other", False), ("unknown", True)}
