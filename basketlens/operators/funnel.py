@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.calendar import month_start, utc_day, utc_hour, utc_weekday, week_start
 from basketlens.functions.categories import FUNNEL_STEPS, canonical_channel, step_rank, trimmed_channel
 from basketlens.functions.measures import ratio
-from basketlens.operators.common import distinct_sessions, step_flags, with_goal_flag
+from basketlens.operators.common import distinct_sessions, spread, step_flags, with_goal_flag
 
 
 def funnel_counts(events: DataFrame) -> DataFrame:
@@ -252,9 +252,10 @@ FROM s JOIN f USING (session_id) GROUP BY 1, 2
 
 def session_event_histogram(sessions: DataFrame, events: DataFrame) -> DataFrame:
     """Number of sessions by their count of distinct events (0 for sessions without events)."""
-    per_session = (events.where(F.col("session_id").isNotNull()).groupBy("session_id")
-                   .agg(F.count_distinct("event_id").alias("_n")))
-    counted = (sessions.select("session_id").distinct().join(per_session, "session_id", "left")
+    tracked = events.where(F.col("session_id").isNotNull()).select("session_id", "event_id")
+    per_session = (spread(tracked, "session_id", "event_id").distinct().groupBy("session_id")
+                   .agg(F.count("event_id").alias("_n")))
+    counted = (distinct_sessions(sessions).join(per_session, "session_id", "left")
                .select(F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("event_count")))
     return (counted.groupBy("event_count").agg(F.count(F.lit(1)).alias("sessions"))
             .orderBy("event_count"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.calendar import month_start, utc_day
 from basketlens.functions.measures import ratio
-from basketlens.operators.common import match_flag
+from basketlens.operators.common import match_flag, spread
 from basketlens.schemas import TABLE_KEYS
 
 
@@ -20,7 +20,7 @@ def _key_counts_against(referring: DataFrame, key: str, referred: DataFrame,
                         ref_key: str) -> DataFrame:
     """(key, _rows, _refs): referring rows per key value and matching referred rows."""
     counts = referring.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    refs = (referred.where(F.col(ref_key).isNotNull()).groupBy(F.col(ref_key).alias(key))
+    refs = (spread(referred.where(F.col(ref_key).isNotNull()).select(F.col(ref_key).alias(key)), key).groupBy(key)
             .agg(F.count(F.lit(1)).alias("_refs")))
     return counts.join(refs, key, "left")
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.calendar import utc_day
-from basketlens.operators.common import match_flag
+from basketlens.operators.common import match_flag, spread
 from basketlens.operators.sequence import scan_within_groups
 
 GUEST_ACCOUNT = 1000000000001  # one customer_id shared by all guest checkouts
@@ -60,7 +60,7 @@ def match_orders_to_visits(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     findable = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     placed = unmatched.where(findable)
     visit = F.struct("started_at", "session_id", "channel")
-    visits = sessions.dropDuplicates(["session_id"]).join(placed.select("customer_id").distinct(), "customer_id", "left_semi")
+    visits = spread(sessions, "session_id").dropDuplicates(["session_id"]).join(placed.select("customer_id").distinct(), "customer_id", "left_semi")
     sequence = visits.select("customer_id", utc_day("started_at").alias("day"), F.lit(0).alias("kind"), visit.alias("visit"),
                              F.lit(None).cast("bigint").alias("order_id"), F.lit(None).cast("decimal(18,2)").alias("total_amount"))
     sequence = sequence.unionByName(placed.select(
