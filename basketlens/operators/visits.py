@@ -86,25 +86,32 @@ def rebuilt_visits(events: DataFrame, sessions: DataFrame, pause: str = "30 minu
     """Visits rebuilt from the times of events, and where stored sessions split or merge them.
 
     A visit ends when its visitor does nothing for the pause. A visitor is a known customer, or else one
-    session. The crawler's session holds a large share of the events, so a visitor's events are
-    followed across tasks instead of gathered in one.
+    session. A session's events within the same clock period of that length can't be in two visits, so
+    they are one row from the start. The crawler's session holds a large share of the events, but
+    has no more rows than there are such periods.
     """
-    known = sessions.dropDuplicates(["session_id"]).where(F.col("customer_id") != GUEST_ACCOUNT).select("session_id", "customer_id")
-    rows = (events.where(F.col("session_id").isNotNull() & F.col("event_time").isNotNull()).dropDuplicates(["event_id"])
-            .select("event_id", "session_id", "event_time").join(known, "session_id", "left")
-            .withColumn("_alone", F.when(F.col("customer_id").isNull(), F.col("session_id"))))
-    visitor, order = ["customer_id", "_alone"], ["event_time", "event_id"]
-    rows = scan_within_groups(rows, visitor, order, previous={"_before": "event_time"})
-    starts: Column = F.coalesce(F.col("event_time") >= F.col("_before") + F.expr(f"INTERVAL {pause}"), F.lit(True))
-    rows = rows.withColumn("_start", F.when(starts, F.struct("event_time", "event_id"))).drop("_before")
-    rows = scan_within_groups(rows, visitor, order, max_before={"_earlier": "_start"})
-    visit = F.coalesce("_start", "_earlier")["event_id"].alias("first_event_id")
-    parts = rows.groupBy(visit, "customer_id", "session_id").agg(
-        F.min("event_time").alias("started_at"), F.max("event_time").alias("ended_at"), F.count(F.lit(1)).alias("events"))
-    split = parts.groupBy("session_id").agg(F.count(F.lit(1)).alias("_visits")).where("_visits > 1")
-    return parts.join(split, "session_id", "left").groupBy("first_event_id").agg(
-        F.first("customer_id").alias("customer_id"), F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
-        F.sum("events").alias("events"), F.count(F.lit(1)).alias("stored_sessions"), F.count("_visits").alias("split_sessions"))
+    length = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {pause}"))
+    times = events.where(F.col("session_id").isNotNull() & F.col("event_time").isNotNull()).select(
+        "event_id", "session_id", F.unix_micros("event_time").alias("at"))
+    first = F.struct("at", "event_id")
+    parts = (spread(times.withColumn("_period", F.col("at") - F.pmod("at", length)), "session_id", "_period")
+             .dropDuplicates(["session_id", "_period", "event_id"]).groupBy("session_id", "_period")
+             .agg(F.min(first).alias("first"), F.max("at").alias("ended"), F.count(F.lit(1)).alias("events")).drop("_period"))
+    known = spread(sessions.where(F.col("customer_id") != GUEST_ACCOUNT).select("session_id", "customer_id"), "session_id").distinct()
+    rows = parts.join(known, "session_id", "left").withColumn("_alone", F.when(F.col("customer_id").isNull(), F.col("session_id")))
+    visitor = ["customer_id", "_alone"]
+    in_order = Window.partitionBy(*visitor).orderBy("first")
+    before = F.max("ended").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("first.at") >= before + length, F.lit(True))
+    rows = spread(rows, *visitor).withColumn("_start", F.when(starts, F.col("first.event_id")))
+    rows = rows.withColumn("first_event_id", F.last("_start", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    stored = rows.groupBy(*visitor, "first_event_id", "session_id").agg(
+        F.min("first.at").alias("started"), F.max("ended").alias("ended"), F.sum("events").alias("events"))
+    split = F.count(F.lit(1)).over(Window.partitionBy(*visitor, "session_id")) > 1
+    return stored.withColumn("_split", split).groupBy(*visitor, "first_event_id").agg(
+        F.timestamp_micros(F.min("started")).alias("started_at"), F.timestamp_micros(F.max("ended")).alias("ended_at"),
+        F.sum("events").alias("events"), F.count(F.lit(1)).alias("stored_sessions"), F.count_if("_split").alias("split_sessions")).select(
+        "first_event_id", "customer_id", "started_at", "ended_at", "events", "stored_sessions", "split_sessions")
 
 
 REBUILT_VISITS_SQL = """

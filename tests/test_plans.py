@@ -34,6 +34,11 @@ def test_events_of_a_session_are_not_joined_for_the_ordered_funnel(spark, sf001)
     assert "Join" not in plan_text(jobs.ordered_funnel(spark, sf001))
 
 
+def test_rebuilt_visits_move_events_once(spark, sf001):
+    plan = plan_text(jobs.rebuilt_visits(spark, sf001))
+    assert "ExistingRDD" not in plan and plan.count("Exchange") <= 5
+
+
 @pytest.mark.parametrize("name", ["conversion_by_channel", "session_event_histogram", "referential_integrity_report"])
 def test_sessions_are_dealt_to_a_fixed_number_of_tasks(spark, sf001, name):
     assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf001))
