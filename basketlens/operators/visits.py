@@ -60,7 +60,8 @@ def match_orders_to_visits(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     findable = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     placed = unmatched.where(findable)
     visit = F.struct("started_at", "session_id", "channel")
-    visits = spread(sessions, "session_id").dropDuplicates(["session_id"]).join(placed.select("customer_id").distinct(), "customer_id", "left_semi")
+    visits = spread(spread(sessions, "session_id").dropDuplicates(["session_id"]), "customer_id").join(
+        placed.select("customer_id").distinct(), "customer_id", "left_semi")
     sequence = visits.select("customer_id", utc_day("started_at").alias("day"), F.lit(0).alias("kind"), visit.alias("visit"),
                              F.lit(None).cast("bigint").alias("order_id"), F.lit(None).cast("decimal(18,2)").alias("total_amount"))
     sequence = sequence.unionByName(placed.select(

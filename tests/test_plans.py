@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from basketlens.operators.sequence import scan_within_groups
 from basketlens.plans import folder_jobs as jobs
 
 CORE = ["daily_kpis", "funnel_counts", "conversion_by_channel", "cohort_retention",
@@ -39,6 +40,12 @@ def test_rebuilt_visits_move_events_once(spark, sf001):
     assert "ExistingRDD" not in plan and plan.count("Exchange") <= 5
 
 
-@pytest.mark.parametrize("name", ["conversion_by_channel", "session_event_histogram", "referential_integrity_report"])
+@pytest.mark.parametrize("name", ["conversion_by_channel", "session_event_histogram", "referential_integrity_report", "orphan_orders"])
 def test_sessions_are_dealt_to_a_fixed_number_of_tasks(spark, sf001, name):
     assert "REPARTITION_BY_NUM" in plan_text(getattr(jobs, name)(spark, sf001))
+
+
+def test_scanned_rows_are_joined_in_a_fixed_number_of_tasks(spark):
+    rows = spark.createDataFrame([(None, 1), (1, 2), (1, 3)], "g int, v int")
+    plan = plan_text(scan_within_groups(rows, ["g"], ["v"], ["place"]))
+    assert plan.count("REPARTITION_BY_NUM") == 3 and "coalesce(g" not in plan
