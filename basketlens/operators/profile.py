@@ -14,55 +14,38 @@ from basketlens.schemas import FEED_TABLES, SHOP_TABLES
 _SECOND = 1_000_000
 
 
-def _number(name: str, kind: T.DataType) -> Column:
-    """A value that isn't text as a whole number in the same order: days, microseconds or cents."""
-    if isinstance(kind, T.DateType):
-        return F.unix_date(name).cast("bigint")
-    if isinstance(kind, T.TimestampType):
-        return F.unix_micros(name)
-    return (F.col(name) * 100).cast("bigint") if isinstance(kind, T.DecimalType) else F.col(name).cast("bigint")
-
-
-def _as_text(number: Column, kind: T.DataType) -> Column:
-    """The text of a value that _number() turned into a whole number; times are in UTC."""
-    if isinstance(kind, T.DateType):
-        return F.date_from_unix_date(number.cast("int")).cast("string")
+def _shown(value: Column, kind: T.DataType) -> Column:
+    """The text of a value; times are in UTC."""
     if isinstance(kind, T.TimestampType):
+        number = F.unix_micros(value)
         second = F.pmod(F.floor(number / _SECOND), F.lit(86_400))
-        return F.when(number.isNotNull(), F.format_string(
-            "%s %02d:%02d:%02d.%06d", utc_day(F.timestamp_micros(number)).cast("string"), F.floor(second / 3600),
+        return F.when(value.isNotNull(), F.format_string(
+            "%s %02d:%02d:%02d.%06d", utc_day(value).cast("string"), F.floor(second / 3600),
             F.floor(second / 60) % 60, second % 60, F.pmod(number, F.lit(_SECOND))))
-    return (number.cast("decimal(20,0)") / 100).cast("decimal(18,2)").cast("string") if isinstance(kind, T.DecimalType) else number.cast("string")
+    return value.cast("string")
+
+
+def _profile_column(df: DataFrame, field: T.StructField, table: str) -> DataFrame:
+    value, n = F.col("value"), F.col("n")
+    values = df.groupBy(F.col(field.name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    total = lambda counted: F.coalesce(F.sum(counted), F.lit(0)).alias
+    profile = values.agg(
+        total(n)("rows"), total(F.when(value.isNull(), n))("null_rows"), F.count("value").alias("distinct_values"),
+        F.coalesce(F.max(F.when(value.isNotNull(), n)), F.lit(0)).alias("top_value_rows"),
+        F.min("value").alias("low"), F.max("value").alias("high"))
+    return profile.select(
+        F.lit(table).alias("table_name"), F.lit(field.name).alias("column_name"), "rows", "null_rows", "distinct_values",
+        "top_value_rows", _shown(F.col("low"), field.dataType).alias("min_value"), _shown(F.col("high"), field.dataType).alias("max_value"))
 
 
 def profile_table(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     """One row per declared column of a table, also if the table is empty.
 
     Equal values are counted before they are shuffled, so a value that fills a third of a column is
-    one row per task, and no task holds a whole column.
+    one row per task. Each column is read and counted by itself, so a task holds the distinct values
+    of one column of its rows, not of all.
     """
-    text = {f.name: isinstance(f.dataType, T.StringType) for f in schema}
-    cell = lambda i, n, number, string: F.struct(
-        F.lit(i).alias("column"), F.lit(n).cast("bigint").alias("n"), number.cast("bigint").alias("number"), string.cast("string").alias("text"))
-    none = F.lit(None)
-    cells = [cell(i, 1, none if text[f.name] else _number(f.name, f.dataType), F.col(f.name) if text[f.name] else none)
-             for i, f in enumerate(schema)]
-    no_rows = df.sparkSession.range(1).select(F.explode(F.array(*[cell(i, 0, none, none) for i in range(len(schema))])).alias("c"))
-    values = (df.select(F.explode(F.array(*cells)).alias("c")).unionByName(no_rows)
-              .groupBy("c.column", "c.number", "c.text").agg(F.sum("c.n").alias("n")))
-    filled = F.col("number").isNotNull() | F.col("text").isNotNull()
-    profile = values.groupBy("column").agg(
-        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(~filled, F.col("n"))), F.lit(0)).alias("null_rows"),
-        F.count_if(filled).alias("distinct_values"), F.coalesce(F.max(F.when(filled, F.col("n"))), F.lit(0)).alias("top_value_rows"),
-        *[F.struct(end("number").alias("number"), end("text").alias("text")).alias(name) for name, end in (("low", F.min), ("high", F.max))])
-
-    def shown(end: str) -> Column:
-        return F.coalesce(*[F.when(F.col("column") == i, F.col(f"{end}.text") if text[f.name] else _as_text(F.col(f"{end}.number"), f.dataType))
-                            for i, f in enumerate(schema)])
-
-    name = F.array(*[F.lit(f.name) for f in schema])[F.col("column")]
-    return profile.select(F.lit(table).alias("table_name"), name.alias("column_name"), "rows", "null_rows", "distinct_values",
-                          "top_value_rows", shown("low").alias("min_value"), shown("high").alias("max_value"))
+    return reduce(DataFrame.unionByName, [_profile_column(df, f, table) for f in schema])
 
 
 def profile_shop_tables(tables: dict[str, DataFrame]) -> DataFrame:

@@ -49,3 +49,7 @@ def test_scanned_rows_are_joined_in_a_fixed_number_of_tasks(spark):
     rows = spark.createDataFrame([(None, 1), (1, 2), (1, 3)], "g int, v int")
     plan = plan_text(scan_within_groups(rows, ["g"], ["v"], ["place"]))
     assert plan.count("REPARTITION_BY_NUM") == 3 and "coalesce(g" not in plan
+
+
+def test_columns_are_profiled_one_by_one(spark, sf001):
+    assert "Generate" not in plan_text(jobs.profile_shop_tables(spark, sf001))
