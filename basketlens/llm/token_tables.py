@@ -9,23 +9,25 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-ROWS_OUT = 1000
-#: Words that a worker remembers, and as many parts of words; those seen first stay, as they are the frequent ones.
-REMEMBERED = 350_000
-AT_ONCE = 4000  # words or texts given to the library together
+TEXT_BYTES = 24 << 20  # of texts encoded together
+#: Bytes of words that a worker remembers, and of parts of words; those seen first stay, as they are the frequent ones.
+REMEMBERED_BYTES = 16 << 20
 #: How a byte-level tokenizer splits a text before it merges, and how it writes the bytes.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -33,6 +35,30 @@ _SPACE = "Ġ"
 _BYTES = {b: 256 + i for i, b in enumerate(sorted(set(range(256)).difference(_PRINTED)))}
 
 
+def _lists(sizes: list[int], ids: array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
+
+
+class _Remembered:
+    """The ids of strings, of which each different one is encoded once."""
+
+    def __init__(self, encode: Callable[[pa.StringArray], pa.ListArray]):
+        self.encode = encode
+        self.strings = pa.array([], pa.string())
+        self.ids = pa.array([], pa.list_(pa.int32()))
+
+    def look_up(self, strings: pa.StringArray) -> pa.ListArray:
+        different = strings.dictionary_encode()
+        places = pc.index_in(different.dictionary, self.strings)
+        new = different.dictionary.filter(places.is_null())
+        ids = pa.concat_arrays([self.ids, self.encode(new)])
+        places = places.fill_null(-1).to_numpy().copy()
+        places[places < 0] = np.arange(len(self.strings), len(ids))
+        if self.strings.nbytes + self.ids.nbytes < REMEMBERED_BYTES:
+            self.strings, self.ids = pa.concat_arrays([self.strings, new]), ids
+        return ids.take(pa.array(places[different.indices.to_numpy()]))
+
+
 class WordCodec:
     """Encodes texts word by word, remembering words; equal to encoding the whole text at once.
 
@@ -40,8 +66,8 @@ class WordCodec:
     Only within a run of white space does the rest of the run matter, so a text with such a run
     before a space is encoded as a whole, as is one with a token that the tokenizer finds before it
     splits. New words in Latin letters are split here, and only their parts given to the tokenizer's
-    model, which takes a third of the time. Others are left to the whole tokenizer, as it may know
-    other letters than this Python does.
+    model, which takes half the time. Others are left to the whole tokenizer, as it may know other
+    letters than this Python does.
     """
 
     def __init__(self, tokenizer: str, end_id: int | None):
@@ -50,59 +76,57 @@ class WordCodec:
         if split.get("type") != "ByteLevel" or split["add_prefix_space"] or not split.get("use_regex", True):
             raise ValueError("not a byte-level tokenizer that splits texts by itself")
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.added = [token["content"] for token in about["added_tokens"]]  # found anywhere in a text, before it is split
-        self.end = b"" if end_id is None else np.array([end_id], np.int32).tobytes()
-        self.words: dict[str, bytes | None] = {}  # ids of each word with a space before it
-        self.parts: dict[str, bytes] = {}
-        self.stops = {stop: self._part(stop) for stop in ".,"}
-
-    def _whole(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), AT_ONCE):
-            for found in self.tokenizer.encode_batch(texts[start:start + AT_ONCE], add_special_tokens=False):
-                yield array("i", found.ids).tobytes()
-
-    def _part(self, part: str) -> bytes:
-        if (ids := self.parts.get(part)) is None:
+        self.model = self.tokenizer.model
+        # A separator or control character before a space, or an added token, which is found anywhere in a text.
+        self.unsplit = "|".join([r"[\pZ\pC] ", *(re.escape(token["content"]) for token in about["added_tokens"])])
+        self.end = [] if end_id is None else [end_id]
+        self.words = _Remembered(lambda words: self._words(pc.binary_join_element_wise("", words, " ")))
+        self.parts = _Remembered(self._parts)
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _parts(self, parts: pa.StringArray) -> pa.ListArray:
+        sizes, out = [], array("i")
+        for part in parts.to_pylist():
             if part.isascii() and part.isprintable():
-                symbols = part.replace(" ", _SPACE)
+                ids = [t.id for t in self.model.tokenize(part.replace(" ", _SPACE))]
+            elif max(part) < "\u0250":
+                ids = [t.id for t in self.model.tokenize(part.encode().decode("latin-1").translate(_BYTES))]
             else:
-                symbols = part.encode().decode("latin-1").translate(_BYTES)
-            ids = array("i", [t.id for t in self.tokenizer.model.tokenize(symbols)]).tobytes()
-            if len(self.parts) < REMEMBERED:
-                self.parts[part] = ids
-        return ids
-
-    def _words(self, words: list[str]) -> list[bytes | None]:
-        """The ids of each word, or None if what follows it matters."""
-        other = [w for w in words if not w.isascii() and max(w) >= "\u0250"]
-        known = dict(zip(other, self._whole(other), strict=True))
-        out, known_part = [], self.parts.get
-        for w in words:
-            if w in known:
-                out.append(None if w[-1:].isspace() else known[w])
-            elif w[1:].isalpha() and (w[0] == " " or w[0].isalpha()):  # most words, with a full stop or comma or without
-                out.append(known_part(w) or self._part(w))
-            elif w[-1:] in self.stops and w[1:-1].isalpha() and (w[0] == " " or w[0].isalpha()):
-                out.append((known_part(w[:-1]) or self._part(w[:-1])) + self.stops[w[-1]])
+                ids = self._whole(part)
+            sizes.append(len(ids))
+            out.extend(ids)
+        return _lists(sizes, out)
+
+    def _words(self, words: pa.StringArray) -> pa.ListArray:
+        bounds, parts = [0], []
+        for word in words.to_pylist():
+            letters = word.rstrip(punctuation)
+            if not word.isascii() and max(word) >= "\u0250":
+                parts.append(word)
+            elif letters[1:].isalpha() and (letters[0] == " " or letters[0].isalpha()):  # most words, with or without marks behind
+                parts += [letters, word[len(letters):]] if len(letters) < len(word) else [letters]
             else:
-                out.append(None if w[-1:].isspace() else b"".join(map(self._part, _SPLIT.findall(w))))
-        return out
+                parts += _SPLIT.findall(word)
+            bounds.append(len(parts))
+        found = self.parts.look_up(pa.array(parts, pa.string()))
+        return pa.ListArray.from_arrays(found.offsets.take(pa.array(bounds)), found.values)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: pa.StringArray | list[str | None]) -> list[np.ndarray]:
         """The ids of each text, with the end id."""
-        split = [t.split(" ") for t in texts]
-        first = self._words([words.pop(0) for words in split])
-        new = [w for w in set().union(*split) if w not in self.words]
-        self.words.update(zip(new, self._words([" " + w for w in new]), strict=True))
-        out = []
-        for text, start, words in zip(texts, first, split, strict=True):
-            parts = [start, *map(self.words.__getitem__, words)]
-            if any(token in text for token in self.added):
-                parts.append(None)
-            out.append(np.frombuffer((next(self._whole([text])) if None in parts else b"".join(parts)) + self.end, np.int32))
-        if len(self.words) > REMEMBERED:
-            for word in new:
-                del self.words[word]
+        texts = pa.array(texts, pa.string()).fill_null("")
+        unsplit = pc.match_substring_regex(texts, self.unsplit)
+        split = pc.split_pattern(pc.if_else(unsplit, "", texts), " ")
+        bounds = split.offsets.to_numpy()
+        first = self._words(split.values.take(pa.array(bounds[:-1])))  # no space before these
+        words = self.words.look_up(split.values)
+        ids, offsets = words.values.to_numpy(), words.offsets.to_numpy()
+        rest = zip(offsets[bounds[:-1] + 1], offsets[bounds[1:]], strict=True)
+        out = [np.concatenate([start, ids[a:b], self.end], dtype=np.int32, casting="unsafe")
+               for start, (a, b) in zip(first.to_pylist(), rest, strict=True)]
+        for i in np.flatnonzero(unsplit):
+            out[i] = np.array(self._whole(texts[i].as_py()) + self.end, np.int32)
         return out
 
 
@@ -131,9 +155,10 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str | None = N
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokenizer.value, end_id)
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_OUT):
-                part = batch.slice(start, ROWS_OUT)
-                ids = codec.encode([t or "" for t in part[text_col].to_pylist()])
+            rows = batch.num_rows // (batch.nbytes // TEXT_BYTES + 1) + 1
+            for start in range(0, batch.num_rows, rows):
+                part = batch.slice(start, rows)
+                ids = codec.encode(part[text_col])
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids))
                 ends = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(

@@ -147,6 +147,23 @@ def test_codecs_equal_their_libraries_on_known_and_new_texts():
         assert [i.tolist() for i in words.encode(texts)] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("remembered", [0, 1 << 20])
+def test_each_new_word_is_encoded_once(monkeypatch, remembered):
+    """Words made up for the test, with the marks that follow words."""
+    from tokenizers import Tokenizer
+    monkeypatch.setattr(token_tables, "REMEMBERED_BYTES", remembered)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(file) as about:
+        codec = token_tables.WordCodec(about.read(), 0)
+    seen, encode = [], codec.words.encode
+    codec.words.encode = lambda words: seen.extend(words.to_pylist()) or encode(words)
+    texts = ["so öster, tis'", "x öster, ver.\nThe*** ver.\nThe*** don't' a.,b", None, "", " x <|endoftext|> y", "a \n  b", "中文. ǅa!? x"] * 3
+    want = [[*e.ids, 0] for e in Tokenizer.from_file(file).encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    for _ in range(2):
+        assert [i.tolist() for i in codec.encode(texts)] == want
+    assert len(seen) == len(set(seen)) * (1 if remembered else 2)  # once for each call if none are remembered
+
+
 def test_pieces_reach_from_numerals_to_punctuation():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         codec = piece_encoding.PieceCodec(file.read())
