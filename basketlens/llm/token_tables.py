@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-TEXT_BYTES = 24 << 20  # of texts encoded together
+TEXT_BYTES = 10 << 20  # of texts encoded together
 #: Bytes of words that a worker remembers, and of parts of words; those seen first stay, as they are the frequent ones.
 REMEMBERED_BYTES = 16 << 20
 #: How a byte-level tokenizer splits a text before it merges, and how it writes the bytes.
